@@ -13,7 +13,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tributary-ckpt-")
     session = build_session("local[4]", app="tributary-tests", shuffle_partitions=4,
-                            checkpoint_dir=ckpt)
+                            checkpoint_dir=ckpt,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tributary-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
