@@ -113,3 +113,30 @@ def archive_log_events(spark: SparkSession, root: str, out: str | None = None,
 
 
 ARCHIVE_LOG_EVENTS_SQL = DISTINCT_EVENTS_SQL + "SELECT file_path, byte_offset, headers, body, read_at FROM e"
+
+
+LOG_LINE = "^(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}),\\d{3} +(INFO|WARN|ERROR|DEBUG) "
+
+
+def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per host, hour (of the time written in the line, UTC) and level. Stack
+    lines (starting with a tab, no time) belong to the ERROR line before them and are
+    not counted on their own; the host is the event's 'host' header."""
+    ev = events(spark, root)
+    stamp = F.regexp_extract("body", LOG_LINE, 1)
+    level = F.regexp_extract("body", LOG_LINE, 2)
+    leveled = ev.select(F.col("headers")["host"].alias("host"), stamp.alias("stamp"), level.alias("level")) \
+        .where(F.col("level") != "")
+    hour = F.date_trunc("hour", F.to_timestamp(F.col("stamp"), "yyyy-MM-dd HH:mm:ss"))
+    return (leveled.groupBy("host", hour.alias("hour"), "level")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+LOG_LEVEL_COUNTS_SQL = DISTINCT_EVENTS_SQL + """
+, l AS (SELECT headers['host'] AS host,
+               regexp_extract(body, '^(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}),\\d{3} +(INFO|WARN|ERROR|DEBUG) ', 1) AS stamp,
+               regexp_extract(body, '^(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}),\\d{3} +(INFO|WARN|ERROR|DEBUG) ', 2) AS level
+        FROM e)
+SELECT host, date_trunc('hour', strptime(stamp, '%Y-%m-%d %H:%M:%S'))::TIMESTAMPTZ AS hour, level, count(*) AS lines
+FROM l WHERE level <> '' GROUP BY ALL
+"""

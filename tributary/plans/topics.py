@@ -120,3 +120,25 @@ SELECT group_id, regexp_extract(tp, '^(.*)-([0-9]+)$', 1) AS topic,
 FROM e WHERE regexp_matches(tp, '^(.*)-([0-9]+)$') AND next_offset IS NOT NULL
 GROUP BY ALL
 """
+
+
+def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer group, topic and partition: its stored position, the end of the
+    partition (highest offset + 1) and the records between them still to be read."""
+    positions = committed_positions(read_table(spark, root, "offset_commits"))
+    ends = (topic_table(spark, root).groupBy("topic", "partition")
+            .agg((F.max("offset") + 1).alias("end_offset")))
+    joined = positions.join(ends, ["topic", "partition"], "left")
+    lag = F.greatest(F.coalesce(F.col("end_offset"), F.lit(0)) - F.col("next_offset"), F.lit(0))
+    return joined.select("group_id", "topic", "partition", "next_offset",
+                         F.coalesce(F.col("end_offset"), F.lit(0).cast("long")).alias("end_offset"),
+                         lag.alias("lag"))
+
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (""" + RESUME_POSITIONS_SQL + """),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_records GROUP BY ALL)
+SELECT group_id, topic, partition, next_offset, coalesce(end_offset, 0) AS end_offset,
+       greatest(coalesce(end_offset, 0) - next_offset, 0) AS lag
+FROM pos LEFT JOIN ends USING (topic, partition)
+"""
