@@ -1,12 +1,10 @@
 import io
-import itertools
 import math
 import re
 import unicodedata
 import zipfile
 from collections import Counter
 
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -23,9 +23,10 @@ DISTINCT_PROFILES_SQL = "WITH p AS (SELECT DISTINCT * FROM user_profiles)\n"
 
 
 def distinct_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """One row per profile id, in the declared profile schema."""
+    """One row per profile id, in the declared profile schema. Rows repeating an id are
+    exact copies, so a hash aggregation over the rows removes them."""
     df = read_table(spark, root, "user_profiles")
-    return df.select([F.col(f.name).cast(f.dataType) for f in PROFILE_SCHEMA]).dropDuplicates(["id"])
+    return df.select([F.col(f.name).cast(f.dataType) for f in PROFILE_SCHEMA]).distinct()
 
 
 def count_by_label(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,12 @@ def build_session(master: str = "local[*]", app: str = "tributary", shuffle_part
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Streaming state (replay dedupe keys, counts) in RocksDB: off-heap, spills to
+        # local disk and is checkpointed incrementally, so large key sets do not
+        # pressure the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

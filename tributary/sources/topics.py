@@ -84,7 +84,10 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies from replays are dropped.
 
-    On a stream this keeps the seen keys as state, so a replayed record is dropped
-    in whichever later batch it arrives.
+    Copies are exact, so on a table one hash aggregation over the selected columns
+    removes them (select the needed columns first). On a stream only the keys are kept
+    as state, so a replayed record is dropped in whichever later batch it arrives.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
