@@ -78,7 +78,9 @@ def with_vector(df: DataFrame, array_col: str, vec_col: str = "_vec") -> DataFra
 
 
 def _fit_apply(stage, df: DataFrame, keys: Sequence[str], array_col: str, out: str) -> DataFrame:
-    staged = with_vector(df, array_col)
+    # Fitting and applying read the input twice; it is written once to the shared
+    # checkpoint folder instead of being recomputed.
+    staged = with_vector(df.select(*keys, array_col), array_col).checkpoint(eager=True)
     stage.setInputCol("_vec").setOutputCol("_out")
     model = stage.fit(staged) if hasattr(stage, "fit") else stage
     return model.transform(staged).select(*keys, vector_to_array("_out").alias(out))

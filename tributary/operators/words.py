@@ -59,8 +59,9 @@ def vocabulary(counts: DataFrame) -> DataFrame:
 
 
 def count_vectorize(docs: DataFrame, tokens: str, keys=("partition", "offset")) -> DataFrame:
-    """Per (document, term) counts with each term's vocabulary rank."""
-    counts = term_counts(docs, tokens, keys)
+    """Per (document, term) counts with each term's vocabulary rank. The counts feed
+    both the ranking and the result, so they are written once to the checkpoint folder."""
+    counts = term_counts(docs, tokens, keys).checkpoint(eager=True)
     vocab = vocabulary(counts).select("term", "term_rank")
     return counts.join(vocab, "term").select(*keys, "term", "count", "term_rank")
 

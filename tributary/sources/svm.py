@@ -19,6 +19,29 @@ def _stripped(line: Column) -> Column:
     return F.regexp_replace(line, "^[ \\t]+|[ \\t]+$", "")
 
 
+def _fold_pairs(pairs, num_features: int) -> Column:
+    """One pass over the ``index:value`` tokens: (reason, last index, features). The
+    reason stays null while every pair is well formed, in range and ascending."""
+    init = F.struct(F.lit(None).cast("string").alias("reason"), F.lit(0).alias("last"),
+                    F.array_repeat(F.lit(0.0), num_features).alias("features"))
+
+    def step(acc, p):
+        idx = F.substring_index(p, ":", 1).try_cast("int")
+        val = F.substring_index(p, ":", -1)
+        reason = (F.when(acc["reason"].isNotNull(), acc["reason"])
+                  .when(~p.rlike(PAIR), F.lit("bad_pair"))
+                  .when(~val.rlike(NUMBER), F.lit("bad_value"))
+                  .when(idx.isNull() | (idx < 1) | (idx > num_features), F.lit("bad_index"))
+                  .when(idx <= acc["last"], F.lit("indices_not_ascending")))
+        features = F.when(reason.isNull(), F.transform(
+            acc["features"], lambda x, j: F.when(j + 1 == idx, val.cast("double")).otherwise(x))
+        ).otherwise(acc["features"])
+        return F.struct(reason.alias("reason"), F.coalesce(idx, F.lit(0)).alias("last"),
+                        features.alias("features"))
+
+    return F.aggregate(pairs, init, step)
+
+
 def parse_libsvm(lines: DataFrame, num_features: int, line: str = "line",
                  keys=("source", "line_no")) -> tuple[DataFrame, DataFrame]:
     """Parse LIBSVM lines into (valid rows, rejected rows).
@@ -27,36 +50,20 @@ def parse_libsvm(lines: DataFrame, num_features: int, line: str = "line",
     the label and every value are decimal numbers and the indices are integers from 1
     to ``num_features`` in strictly ascending order. Valid rows: keys, label (double),
     features (array of ``num_features`` doubles, absent indices 0.0). Rejected rows:
-    keys, line, reason.
+    keys, line, reason. Each line is split once and its pairs folded in one pass.
     """
-    s = _stripped(F.col(line))
-    staged = (lines.select(*keys, F.col(line), s.alias("_s"))
-              .where((F.col("_s") != "") & ~F.col("_s").startswith("#"))
-              .withColumn("_tok", F.split("_s", "[ \\t]+", -1)))
-    pairs_txt = F.slice(F.col("_tok"), 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
-    staged = staged.withColumn("_label_txt", F.element_at("_tok", 1)).withColumn("_pairs_txt", pairs_txt)
-    pair_shape_ok = F.forall("_pairs_txt", lambda p: p.rlike(PAIR))
-    staged = staged.withColumn(
-        "_pairs", F.when(pair_shape_ok, F.transform("_pairs_txt", lambda p: F.struct(
-            F.substring_index(p, ":", 1).try_cast("int").alias("i"),
-            F.substring_index(p, ":", -1).alias("v")))))
-    idx = F.transform("_pairs", lambda p: p["i"])
-    ascending = F.forall(F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
-                         lambda k: (F.size(idx) < 2) | (F.element_at(idx, k + 1) > F.element_at(idx, k)))
-    reason = (F.when(~F.col("_label_txt").rlike(NUMBER), F.lit("bad_label"))
-              .when(F.col("_pairs").isNull(), F.lit("bad_pair"))
-              .when(~F.forall("_pairs", lambda p: p["v"].rlike(NUMBER)), F.lit("bad_value"))
-              .when(~F.forall("_pairs", lambda p: p["i"].isNotNull() & p["i"].between(1, num_features)), F.lit("bad_index"))
-              .when(~ascending, F.lit("indices_not_ascending")))
-    staged = staged.withColumn("_reason", reason)
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)),
-        lambda i: F.coalesce(F.aggregate("_pairs", F.lit(None).cast("double"),
-                                         lambda acc, p: F.when(p["i"] == i, p["v"].cast("double")).otherwise(acc)),
-                             F.lit(0.0)))
-    valid = (staged.where(F.col("_reason").isNull())
-             .select(*keys, F.col("_label_txt").cast("double").alias("label"), features.alias("features")))
-    rejected = staged.where(F.col("_reason").isNotNull()).select(*keys, F.col(line), F.col("_reason").alias("reason"))
+    data_line = ~F.col(line).rlike("^[ \\t]*(#|$)")
+    tokens = F.split(_stripped(F.col(line)), "[ \\t]+", -1)
+    staged = lines.where(data_line).select(*keys, F.col(line), tokens.alias("_tok"))
+    pairs = F.slice(F.col("_tok"), 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
+    label = F.element_at("_tok", 1)
+    parsed = staged.select(*keys, F.col(line), label.alias("_label"), _fold_pairs(pairs, num_features).alias("_p"))
+    reason = F.when(~F.col("_label").rlike(NUMBER), F.lit("bad_label")).otherwise(F.col("_p.reason"))
+    parsed = parsed.select(*keys, F.col(line), F.col("_label"), F.col("_p.features").alias("_features"),
+                           reason.alias("_reason"))
+    valid = (parsed.where(F.col("_reason").isNull())
+             .select(*keys, F.col("_label").cast("double").alias("label"), F.col("_features").alias("features")))
+    rejected = parsed.where(F.col("_reason").isNotNull()).select(*keys, F.col(line), F.col("_reason").alias("reason"))
     return valid, rejected
 
 
