@@ -309,3 +309,16 @@ def encode_profiles(profiles: DataFrame) -> DataFrame:
 def encode_profiles_as_records(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct profile as a (key, JSON value) topic record."""
     return encode_profiles(distinct_profiles(spark, root))
+
+
+def profiles_json_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The distinct profiles written as JSON lines and read back with the declared
+    schema (no inference pass), unchanged."""
+    from ..sinks.files import write_json
+    from ..sources.files import read_json
+    target = path or run_folder(spark, "profiles-json")
+    write_json(distinct_profiles(spark, root), target)
+    return read_json(spark, target, PROFILE_SCHEMA)
+
+
+PROFILES_JSON_ROUND_TRIP_SQL = DISTINCT_PROFILES_SQL + "SELECT * FROM p"
