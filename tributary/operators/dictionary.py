@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_DICTIONARY_ROWS = 5_000_000
+MAX_DICTIONARY_ROWS = 1_000_000
 
 
 def _collect_bounded(df: DataFrame, limit: int = MAX_DICTIONARY_ROWS) -> list:
