@@ -16,12 +16,13 @@ from ..sources.topics import distinct_records, of_topic
 from .scan import global_rank
 
 
-def feed_lines(records: DataFrame, topic: str = "word-feed") -> DataFrame:
-    """One row per distinct record of ``topic``: partition, offset, line (UTF-8 text),
-    timestamp. Works on a table or a stream of topic records."""
-    recs = of_topic(records, topic).select("topic", "partition", "offset", "value", "timestamp")
+def feed_lines(records: DataFrame, topic: str = "word-feed", with_timestamp: bool = True) -> DataFrame:
+    """One row per distinct record of ``topic``: partition, offset, line (UTF-8 text) and,
+    unless ``with_timestamp`` is off, timestamp. Works on a table or a stream."""
+    extra = ["timestamp"] if with_timestamp else []
+    recs = of_topic(records, topic).select("topic", "partition", "offset", "value", *extra)
     return (distinct_records(recs)
-            .select("partition", "offset", utf8_text("value").alias("line"), "timestamp"))
+            .select("partition", "offset", utf8_text("value").alias("line"), *extra))
 
 
 def explode_words(lines: DataFrame, text: str = "line", keep=("partition", "offset", "timestamp")) -> DataFrame:
@@ -67,9 +68,12 @@ def count_vectorize(docs: DataFrame, tokens: str, keys=("partition", "offset"))
 
 
 def tf_idf(docs: DataFrame, tokens: str, keys=("partition", "offset")) -> DataFrame:
-    """Per (document, term): count times ln((N + 1) / (df + 1)), N documents in total."""
+    """Per (document, term): count times ln((N + 1) / (df + 1)), N documents in total.
+    The documents and their term counts are each read twice, so each is written once
+    to the checkpoint folder rather than recomputed."""
+    docs = docs.select(*keys, tokens).checkpoint(eager=True)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    counts = term_counts(docs, tokens, keys)
+    counts = term_counts(docs, tokens, keys).checkpoint(eager=True)
     doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return (counts.join(doc_freq, "term")
             .select(*keys, "term",
