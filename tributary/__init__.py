@@ -1,0 +1,8 @@
+"""tributary: Spark jobs for a stream-and-learning workload.
+
+Topic records, tailed logs and database rows are decoded, routed and counted; text,
+categorical and vector features feed MLlib models that are trained in batch and applied
+to streams; and a Chinese document tree is cleaned, converted, segmented and counted.
+Jobs live in ``tributary.plans``; the pieces they are built from live in ``functions``,
+``sources``, ``operators``, ``models``, ``streaming`` and ``sinks``.
+"""

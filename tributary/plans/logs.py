@@ -127,7 +127,10 @@ def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     level = F.regexp_extract("body", LOG_LINE, 2)
     leveled = ev.select(F.col("headers")["host"].alias("host"), stamp.alias("stamp"), level.alias("level")) \
         .where(F.col("level") != "")
-    hour = F.date_trunc("hour", F.to_timestamp(F.col("stamp"), "yyyy-MM-dd HH:mm:ss"))
+    # The written time is UTC; parse it with an explicit zone and round down to the
+    # hour arithmetically, so the session time zone plays no part.
+    secs = F.unix_seconds(F.to_timestamp(F.concat(F.col("stamp"), F.lit(" UTC")), "yyyy-MM-dd HH:mm:ss z"))
+    hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
     return (leveled.groupBy("host", hour.alias("hour"), "level")
             .agg(F.count(F.lit(1)).alias("lines")))
 
