@@ -247,8 +247,14 @@ SELECT degree, coalesce(avg(age), 'NaN'::DOUBLE) AS mean_age FROM p GROUP BY deg
 
 
 def join_profile_features(spark: SparkSession, root: str) -> DataFrame:
-    """Text, category and number feature tables joined back on id, one row per profile."""
-    p = distinct_profiles(spark, root).where(F.col("id").isNotNull())
+    """Text, category and number feature tables joined back on id, one row per profile.
+
+    The profiles are read and deduplicated once and written to the checkpoint folder;
+    the three tables are narrow projections of that copy, so only they are shuffled
+    for the joins."""
+    p = (distinct_profiles(spark, root).where(F.col("id").isNotNull())
+         .select("id", "declare", "gender", "degree", "age")
+         .checkpoint(eager=True))
     text = p.select("id", "declare")
     category = p.select("id", "gender", "degree")
     number = p.select("id", "age")
