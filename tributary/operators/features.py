@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpointed
 from .scan import global_rank
 
 
@@ -80,7 +81,7 @@ def with_vector(df: DataFrame, array_col: str, vec_col: str = "_vec") -> DataFra
 def _fit_apply(stage, df: DataFrame, keys: Sequence[str], array_col: str, out: str) -> DataFrame:
     # Fitting and applying read the input twice; it is written once to the shared
     # checkpoint folder instead of being recomputed.
-    staged = with_vector(df.select(*keys, array_col), array_col).checkpoint(eager=True)
+    staged = checkpointed(with_vector(df.select(*keys, array_col), array_col))
     stage.setInputCol("_vec").setOutputCol("_out")
     model = stage.fit(staged) if hasattr(stage, "fit") else stage
     return model.transform(staged).select(*keys, vector_to_array("_out").alias(out))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalized_words, split_on_space, utf8_text
 from ..sources.topics import distinct_records, of_topic
+from ..session import checkpointed
 from .scan import global_rank
 
 
@@ -62,7 +63,7 @@ def vocabulary(counts: DataFrame) -> DataFrame:
 def count_vectorize(docs: DataFrame, tokens: str, keys=("partition", "offset")) -> DataFrame:
     """Per (document, term) counts with each term's vocabulary rank. The counts feed
     both the ranking and the result, so they are written once to the checkpoint folder."""
-    counts = term_counts(docs, tokens, keys).checkpoint(eager=True)
+    counts = checkpointed(term_counts(docs, tokens, keys))
     vocab = vocabulary(counts).select("term", "term_rank")
     return counts.join(vocab, "term").select(*keys, "term", "count", "term_rank")
 
@@ -71,9 +72,9 @@ def tf_idf(docs: DataFrame, tokens: str, keys=("partition", "offset")) -> DataFr
     """Per (document, term): count times ln((N + 1) / (df + 1)), N documents in total.
     The documents and their term counts are each read twice, so each is written once
     to the checkpoint folder rather than recomputed."""
-    docs = docs.select(*keys, tokens).checkpoint(eager=True)
+    docs = checkpointed(docs.select(*keys, tokens))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    counts = term_counts(docs, tokens, keys).checkpoint(eager=True)
+    counts = checkpointed(term_counts(docs, tokens, keys))
     doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return (counts.join(doc_freq, "term")
             .select(*keys, "term",

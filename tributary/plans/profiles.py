@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.features import (assemble, binarize, bucket_index, frequency_index,
                                   one_hot_drop_last, register_aggregates)
-from ..session import run_folder
+from ..session import checkpointed, run_folder
 from ..tables import PROFILE_SCHEMA, read_table
 
 DISTINCT_PROFILES_SQL = "WITH p AS (SELECT DISTINCT * FROM user_profiles)\n"
@@ -253,8 +253,8 @@ def join_profile_features(spark: SparkSession, root: str) -> DataFrame:
     the three tables are narrow projections of that copy, so only they are shuffled
     for the joins."""
     p = (distinct_profiles(spark, root).where(F.col("id").isNotNull())
-         .select("id", "declare", "gender", "degree", "age")
-         .checkpoint(eager=True))
+         .select("id", "declare", "gender", "degree", "age"))
+    p = checkpointed(p)
     text = p.select("id", "declare")
     category = p.select("id", "gender", "degree")
     number = p.select("id", "age")

@@ -68,3 +68,10 @@ def build_session(master: str = "local[*]", app: str = "tributary", shuffle_part
     if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def checkpointed(df):
+    """``df`` written to the session's shared checkpoint folder (resolved first, see
+    ``shared_root``) and read back with its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
