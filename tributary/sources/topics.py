@@ -26,6 +26,11 @@ def topic_table(spark: SparkSession, root: str, table: str = "topic_records") ->
     return read_table(spark, root, table)
 
 
+def topic_files(spark: SparkSession, root: str, table: str = "topic_records") -> DataFrame:
+    """The records present now in the files a ``topic_file_stream`` reads, as a table."""
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{root.rstrip('/')}/{table}*.parquet")
+
+
 def topic_file_stream(spark: SparkSession, root: str, table: str = "topic_records",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records in Parquet files of ``root`` named ``<table>.parquet`` (or
