@@ -22,7 +22,10 @@ _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 def parse_int32_value(text):
     if text is None or not isinstance(text, str) or not _SIGNED_DIGITS.fullmatch(text):
         return None
-    value = int(text)
+    digits = "".join(str(int(digit)) for digit in text.lstrip("+-")).lstrip("0") or "0"
+    if len(digits) > 10:
+        return None
+    value = -int(digits) if text[0] == "-" else int(digits)
     return value if _INT_MIN <= value <= _INT_MAX else None
 
 

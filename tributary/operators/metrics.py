@@ -59,7 +59,8 @@ def pr_curve(scored: DataFrame, label: str = "label", score: str = "score") -> D
 def auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """One row: the area under the ROC curve (0.0 when a class is missing)."""
     cum = _cumulative(scored, label, score)
-    area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos")))
+    # In floating point: the products of row counts pass 64 bits at billions of rows.
+    area = F.sum(F.col("neg").cast("double") * (2.0 * F.col("cum_pos") - F.col("pos")))
     return cum.select(_ratio(area, 2.0 * F.sum("pos") * F.sum("neg")).alias("auc"))
 
 

@@ -72,7 +72,9 @@ def stored_sql(name: str) -> str:
 def accounts_created_on_day(spark: SparkSession, root: str, dt_text: str = "2026-01-15") -> DataFrame:
     """Accounts created on the UTC day ``dt_text`` (yyyy-MM-dd), by a stored SQL text with
     the date bound as a named parameter. Text that is not a valid date raises."""
-    day = dt.date.fromisoformat(dt_text)
+    day = dt.datetime.strptime(dt_text, "%Y-%m-%d").date()
+    if day.isoformat() != dt_text:
+        raise ValueError(f"not a date as yyyy-MM-dd: {dt_text!r}")
     accounts_table(spark, root).createOrReplaceTempView("accounts")
     return spark.sql(stored_sql("accounts_created_on_day"), args={"dt": day})
 

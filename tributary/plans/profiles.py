@@ -264,7 +264,7 @@ def join_profile_features(spark: SparkSession, root: str) -> DataFrame:
 JOIN_PROFILE_FEATURES_SQL = DISTINCT_PROFILES_SQL + "SELECT id, declare, gender, degree, age FROM p WHERE id IS NOT NULL"
 
 DEFAULT_LOOKUP = [("age", "35"), ("degree", "2"), ("gender", "1")]
-LOOKUP_COLUMNS = ["label", "name", "age", "gender", "degree", "declare", "day_of_week", "day_of_month"]
+LOOKUP_COLUMNS = ["id", "label", "name", "age", "gender", "degree", "declare", "day_of_week", "day_of_month"]
 
 
 def build_attribute_index(profiles: DataFrame, path: str, columns=LOOKUP_COLUMNS) -> DataFrame:
@@ -281,6 +281,8 @@ def build_attribute_index(profiles: DataFrame, path: str, columns=LOOKUP_COLUMNS
 def lookup_by_attributes(profiles: DataFrame, index: DataFrame, conditions) -> DataFrame:
     """Profiles meeting every (column, value-as-text) condition, found through the index."""
     conds = list(dict.fromkeys(conditions))
+    if unknown := {column for column, _ in conds} - set(profiles.columns):
+        raise ValueError(f"no such profile columns: {sorted(unknown)}")
     match = None
     for c, v in conds:
         term = (F.col("column") == c) & (F.col("value") == v)

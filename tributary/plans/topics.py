@@ -77,10 +77,10 @@ FROM j WHERE js IS NOT NULL
 
 def quarantine_user_records(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """User-info records that cannot be used, with a reason, written to a quarantine
-    table; the job reads the table back. Good records are unaffected."""
+    table in place of what an earlier run left there; the job reads the table back. Good records are unaffected."""
     decoded = decode_user_info(topic_table(spark, root))
     path = quarantine_path or run_folder(spark, "quarantine")
-    rejected_rows(decoded).write.mode("append").parquet(path)
+    rejected_rows(decoded).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -59,7 +60,8 @@ def docx_paragraphs(content: bytes) -> list[str] | None:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
             xml = z.read("word/document.xml")
         root = ElementTree.fromstring(xml)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, OSError, ValueError):
+    # RuntimeError stands for encrypted parts and unknown compression methods.
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError, OSError, ValueError, RuntimeError):
         return None
     return ["".join(t.text or "" for t in p.iter(_W + "t")) for p in root.iter(_W + "p")]
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from ..tables import TOPIC_SCHEMA, read_table
 
+# Records of one micro-batch of a live topic, so that a long backlog is read in steps.
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
+
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
@@ -45,20 +48,22 @@ def topic_file_stream(spark: SparkSession, root: str, table: str = "topic_record
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, *, subscribe: str | None = None,
                  subscribe_pattern: str | None = None, starting_offsets: str | None = None,
                  starting_timestamp: int | None = None,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+                 fail_on_data_loss: bool = True) -> DataFrame:
     """A live topic stream from Spark's Kafka source, with the same columns as
     ``topic_file_stream``. Needs the spark-sql-kafka package on the classpath."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
     for k, v in kafka_start_options(subscribe=subscribe, subscribe_pattern=subscribe_pattern,
                                     starting_offsets=starting_offsets,
                                     starting_timestamp=starting_timestamp,
-                                    max_offsets_per_trigger=max_offsets_per_trigger).items():
+                                    max_offsets_per_trigger=max_offsets_per_trigger,
+                                    fail_on_data_loss=fail_on_data_loss).items():
         reader = reader.option(k, v)
     return reader.load().withColumnRenamed("timestampType", "timestamp_type")
 
 
 def kafka_start_options(*, subscribe=None, subscribe_pattern=None, starting_offsets=None,
-                        starting_timestamp=None, max_offsets_per_trigger=None) -> dict:
+                        starting_timestamp=None, max_offsets_per_trigger=None, fail_on_data_loss=True) -> dict:
     """Options for Spark's Kafka source. Exactly one of subscribe / subscribe_pattern,
     and at most one start position: 'earliest', 'latest', a {topic: {partition: offset}}
     mapping (inclusive), or a timestamp in milliseconds."""
@@ -78,7 +83,7 @@ def kafka_start_options(*, subscribe=None, subscribe_pattern=None, starting_offs
         opts["startingTimestamp"] = str(int(starting_timestamp))
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
-    opts["failOnDataLoss"] = "false"
+    opts["failOnDataLoss"] = str(bool(fail_on_data_loss)).lower()
     return opts
 
 

@@ -29,20 +29,46 @@ def _split_files(batches):
         yield pd.DataFrame(rows, columns=["file_path", "byte_offset", "body"])
 
 
-def ingest_spool(spark: SparkSession, spool_dir: str, out: str, checkpoint: str, archive_dir: str,
-                 file_glob: str = "*.log", max_files_per_trigger: int = 100, **run_opts) -> DataFrame:
+COMPLETED = ".COMPLETED"
+
+
+def _mark_completed(spark: SparkSession, ingested: DataFrame) -> None:
+    """Rename the ingested files that still have their first name."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for row in ingested.select("path").distinct().toLocalIterator():
+        path = jvm.org.apache.hadoop.fs.Path(row.path)
+        store = path.getFileSystem(conf)
+        if store.exists(path):
+            store.rename(path, path.suffix(COMPLETED))
+
+
+def ingest_spool(spark: SparkSession, spool_dir: str, out: str, checkpoint: str, file_glob: str = "*",
+                 max_files_per_trigger: int = 100, **run_opts) -> DataFrame:
     """Ingest each finished file dropped under ``spool_dir`` (sub-folders included) once,
-    line by line with byte offsets, then move it to ``archive_dir`` so it is marked
-    done. Files not matching ``file_glob`` (such as ones already marked '.COMPLETED')
-    are left alone. Returns every line ingested so far."""
+    line by line with byte offsets, then add ``COMPLETED`` to its name. Files that have
+    that ending already are left alone. A file is marked only after its batch has been
+    committed: when the next batch starts, or at the end of the run. Returns every line
+    ingested so far."""
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
              .option("maxFilesPerTrigger", int(max_files_per_trigger))
-             .option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-             .load(spool_dir))
-    lines = files.select("path", "content").mapInPandas(_split_files, schema=LINES_SCHEMA)
-    runner.run(lines.writeStream.format("parquet").outputMode("append"), checkpoint, path=out, **run_opts)
-    return spark.read.schema(LINES_SCHEMA).parquet(out)
+             .load(spool_dir).where(~F.col("path").endswith(COMPLETED)))
+    lines_schema = spark.createDataFrame([], LINES_SCHEMA).schema
+    files_schema = spark.createDataFrame([], "path string").schema
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            before = runner.read_if_written(spark, runner.batch_path(f"{out}/files", batch_id - 1), files_schema)
+            if before is not None:
+                _mark_completed(spark, before)
+        lines = batch.select("path", "content").mapInPandas(_split_files, schema=LINES_SCHEMA)
+        runner.write_batch(lines, f"{out}/lines", batch_id)
+        runner.write_batch(batch.select("path"), f"{out}/files", batch_id)
+
+    query = runner.run(files.select("path", "content").writeStream.foreachBatch(process), checkpoint, **run_opts)
+    if not query.isActive:
+        _mark_completed(spark, runner.read_batches(spark, f"{out}/files", files_schema))
+    return runner.read_batches(spark, f"{out}/lines", lines_schema).drop("batch_id")
 
 
 def with_headers(headers: Column, constants: dict, path: Column | None = None, file_key: str = "file") -> Column:
@@ -58,7 +84,7 @@ def with_headers(headers: Column, constants: dict, path: Column | None = None, f
     return F.map_concat(kept, added)
 
 
-def tail_to_text(spark: SparkSession, log_dir: str, out: str, checkpoint: str, file_glob: str = "*.log*",
+def tail_to_text(spark: SparkSession, log_dir: str, out: str, checkpoint: str, file_glob: str = "*",
                  max_lines: int = 1000, lines_per_file: int = 1000, **run_opts) -> DataFrame:
     """Follow growing log files under ``log_dir``, writing each batch's bodies to rolling
     text files (``<out>/text/batch_id=N``, at most ``lines_per_file`` lines per file) and

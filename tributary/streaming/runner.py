@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ONE_SECOND = {"processingTime": "1 second"}
@@ -50,15 +52,23 @@ def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def read_if_written(spark, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet. Other errors stand."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_batches(spark, root: str, schema=None) -> DataFrame:
     """All batches written by ``write_batch`` (with their ``batch_id`` column). When no
     batch has been written yet, an empty table of ``schema`` (plus batch_id)."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import types as T
     try:
         return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         fields = list(schema.fields) + [T.StructField("batch_id", T.IntegerType())]
         return spark.createDataFrame([], T.StructType(fields))
