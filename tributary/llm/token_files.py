@@ -37,13 +37,16 @@ CHUNKS = ("shard int, chunk int, before long, n_ids long, doc_ids array<long>, l
           "blocks array<struct<n:int,planes:array<binary>>>")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with a tokenizer that never joins tokens across a space or line break.
 
     Such a tokenizer gives a word the same ids wherever it stands, so every distinct word is
     encoded once. If it also keeps a run of Latin letters together, as ``_keeps_letters``
     tries, such a run goes straight to the model in the form that the tokenizer's own
     normalizer and splitter give its letters. All other words take the whole tokenizer.
+
+    The encoder maps each word it has met to its ids, as little-endian unsigned 32-bit
+    integers, and encodes a new one when it is looked up.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,7 +54,7 @@ class WordEncoder:
 
         self.whole = Tokenizer.from_str(tokenizer_json)
         self.model = self.whole.model
-        self.words: dict[str, bytes] = {"": b""}
+        self[""] = b""
         self.runs: dict[str, bytes] = {}
         forms = {c: self._split(c) for c in map(chr, range(0x250)) if LETTERS.fullmatch(c)}
         self.forms = {ord(c): pieces[0] for c, pieces in forms.items() if pieces}
@@ -70,26 +73,30 @@ class WordEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
     def _encode(self, word: str) -> bytes:
-        run = LETTERS_AND_MARKS.fullmatch(word) if self.direct else None
-        if not run:
+        if self.direct and word.isascii() and word.isalpha():
+            form, marks = word.lower(), ""
+        elif self.direct and (run := LETTERS_AND_MARKS.fullmatch(word)):
+            form, marks = run[1].translate(self.forms), run[2]
+        else:
             return self._whole(word)
-        form, marks = run[1].translate(self.forms), run[2]
         if form not in self.runs:
             self.runs[form] = array("I", [token.id for token in self.model.tokenize(form)]).tobytes()
         if marks not in self.runs:
-            self.runs[marks] = self._whole(marks)
+            self.runs[marks] = self._whole(marks) if marks else b""
         return self.runs[form] + self.runs[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > KNOWN_WORDS:
-            self.words, self.runs = {"": b""}, {}
-        for word in {word for words in split for word in words} - self.words.keys():
-            self.words[word] = self._encode(word)
-        known = self.words.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        """The ids of each text."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+            self.runs.clear()
+            self[""] = b""
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 def pack_block(ids: np.ndarray, level: int = LEVEL) -> dict:
