@@ -119,7 +119,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 numbers, names = pd.factorize(batch["lang"].iloc[part])
                 for name, vector in zip(names, encoder.encode(texts[part], numbers, len(names)), strict=True):
                     totals[name] = totals.get(name, 0) + vector.astype(np.float64)
-        yield pd.DataFrame({"lang": list(totals), "vector": [v.tolist() for v in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "vector": [v.tolist() for v in totals.values()]})
 
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     partial = rows.dropna().mapInPandas(sums, "lang string, vector array<double>")

@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links lead to. Ids must be unique and not null."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     features = checkpointed(rows.mapInPandas(_features(shingle_words), FEATURES))
-    equal = features.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"))
+    # Written first, so that the join can split the rows of a set that very many share.
+    equal = checkpointed(features.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first")))
     first = checkpointed(features.join(equal, "set_key", "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"), F.when(F.col("id") == F.col("first"), F.col("parts")).alias("parts")))
     groups = _meeting_groups(first.where("parts is not null"))
