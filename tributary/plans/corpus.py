@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.chinese import characters, clean_text
 from ..operators import dictionary as dic
-from ..session import run_folder
+from ..session import checkpointed, run_folder
 from ..sources.corpus import corpus_lines, skipped_files
 from ..tables import read_table
 
@@ -104,3 +104,21 @@ def corpus_char_report(spark: SparkSession, root: str, out: str | None = None) -
     skipped_files(read_table(spark, root, "corpus_files")).coalesce(1).write.mode("overwrite") \
         .option("header", "true").csv(f"{folder}/skipped")
     return report
+
+
+def document_keywords(spark: SparkSession, root: str, count: int = 10) -> DataFrame:
+    """The ``count`` words of every document that weigh most: occurrences times the inverse
+    frequency of documents with the word. Traditional and Simplified texts share words."""
+    lexicon = read_table(spark, root, "zh_lexicon")
+    converted = lines(spark, root).select(
+        "path", "doc_name", dic.convert_script("text", read_table(spark, root, "script_pairs"), "to_simplified").alias("text"))
+    pieces = converted.select("path", "doc_name", dic.segment("text", lexicon).alias("pieces"))
+    words = pieces.select("path", "doc_name", F.explode(dic.content_words("pieces", lexicon)).alias("word"))
+    counts = checkpointed(words.where(~F.col("word").rlike(r"^[A-Za-z0-9]+\z"))
+                          .groupBy("path", "doc_name", "word").agg(F.count("*").alias("occurrences")))
+    files = counts.select("path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("df"))
+    weighed = counts.join(spread, "word").withColumn("weight", F.col("occurrences") * F.log((F.lit(files) + 1) / (F.col("df") + 1)))
+    order = Window.partitionBy("path").orderBy(F.round("weight", 6).desc(), "word")
+    ranked = weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return ranked.select("path", "doc_name", "rank", "word", "occurrences", "weight")

@@ -4,9 +4,10 @@ under the session's shared checkpoint folder unless given."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import floor_minutes
 from ..operators import logs as lg
 from ..session import run_folder
 from ..tables import read_table
@@ -143,3 +144,42 @@ LOG_LEVEL_COUNTS_SQL = DISTINCT_EVENTS_SQL + """
 SELECT host, date_trunc('hour', strptime(stamp, '%Y-%m-%d %H:%M:%S'))::TIMESTAMPTZ AS hour, level, count(*) AS lines
 FROM l WHERE level <> '' GROUP BY ALL
 """
+
+
+# An access line: its time, and what follows the first "AccessLog - ".
+ACCESS_LINE = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}),[0-9]{3}(?:(?!AccessLog - ).)*+"
+               r"AccessLog - [A-Z]+ (\S+) ([0-9]{3}) ([0-9]{1,9})ms(?: .*)?\z")
+
+
+def endpoint_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, server errors and 95th-percentile response time per endpoint and UTC hour.
+
+    Equal durations are counted before anything is ranked, so a busy endpoint costs one row
+    per distinct duration."""
+    lines = read_table(spark, root, "log_events").select("file_path", "byte_offset", "body").distinct()
+    part = [F.regexp_extract("body", ACCESS_LINE, i) for i in range(1, 5)]
+    time = F.try_to_timestamp(F.concat(part[0], F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    requests = lines.where(part[0] != "").select(
+        floor_minutes(time, 60).alias("hour"),
+        F.regexp_replace(F.substring_index(part[1], "?", 1), "[0-9]+", "N").alias("endpoint"),
+        part[2].startswith("5").cast("long").alias("error"), part[3].cast("long").alias("ms")).where("hour is not null")
+    counted = requests.groupBy("hour", "endpoint", "ms").agg(F.count("*").alias("n"), F.sum("error").alias("errors"))
+    group = Window.partitionBy("hour", "endpoint")
+    placed = counted.select("*", F.sum("n").over(group.orderBy("ms")).alias("up_to"), F.sum("n").over(group).alias("all"))
+    return placed.groupBy("hour", "endpoint").agg(
+        F.sum("n").alias("requests"), F.sum("errors").alias("server_errors"),
+        F.min(F.when(F.expr("100 * up_to >= 95 * all"), F.col("ms"))).alias("p95_ms"))
+
+
+ENDPOINT_LATENCY_REPORT_SQL = r"""
+WITH l AS (SELECT DISTINCT file_path, byte_offset, body FROM log_events),
+a AS (SELECT try_strptime(substr(body, 1, 19), '%Y-%m-%d %H:%M:%S') AS t,
+             regexp_extract(substr(body, strpos(body, 'AccessLog - ') + 12),
+                            '(?s)^[A-Z]+ (\S+) ([0-9]{3}) ([0-9]{1,9})ms( .*)?$', ['target', 'status', 'ms']) AS r
+      FROM l WHERE regexp_matches(body, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}')
+               AND contains(body, 'AccessLog - '))
+SELECT date_trunc('hour', t)::TIMESTAMP AT TIME ZONE 'UTC' AS hour,
+       regexp_replace(split_part(r.target, '?', 1), '[0-9]+', 'N', 'g') AS endpoint, count(*) AS requests,
+       count(*) FILTER (r.status LIKE '5%') AS server_errors, quantile_disc(r.ms::BIGINT, 0.95) AS p95_ms
+FROM a WHERE t IS NOT NULL AND r.target <> '' GROUP BY ALL
+"""
