@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -147,23 +146,11 @@ def function_words(lexicon: DataFrame, tags=FUNCTION_TAGS) -> list[str]:
     return [r.word for r in _collect_bounded(lexicon.where(F.col("pos").isin(*tags)).select("word"))]
 
 
-def is_punctuation_piece(piece: str) -> bool:
-    return bool(piece) and all(unicodedata.category(ch)[0] in "PS" for ch in piece)
-
-
-MAX_FUNCTION_WORDS = 100_000
-
-
 def content_words(pieces, lexicon: DataFrame) -> Column:
     """Pieces without function words (lexicon tags p, c, u, y) and without pieces made
     only of punctuation or symbols; order and repeats kept. The function words are a
-    bounded part of the lexicon and travel as a literal array."""
+    part of the lexicon, whose size is checked, and are looked up as a hash set."""
     words = function_words(lexicon)
-    if len(words) > MAX_FUNCTION_WORDS:
-        raise ValueError(f"more than {MAX_FUNCTION_WORDS} function words")
     col = F.col(pieces) if isinstance(pieces, str) else pieces
     kept = F.filter(col, lambda w: ~w.rlike("^[\\p{P}\\p{S}]+$"))
-    if not words:
-        return kept
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(kept, lambda w: ~F.array_contains(stop, w))
+    return F.filter(kept, lambda w: ~w.isin(words)) if words else kept

@@ -79,12 +79,14 @@ def with_vector(df: DataFrame, array_col: str, vec_col: str = "_vec") -> DataFra
 
 
 def _fit_apply(stage, df: DataFrame, keys: Sequence[str], array_col: str, out: str) -> DataFrame:
-    # Fitting and applying read the input twice; it is written once to the shared
-    # checkpoint folder instead of being recomputed.
-    staged = checkpointed(with_vector(df.select(*keys, array_col), array_col))
+    staged = with_vector(df.select(*dict.fromkeys([*keys, array_col])), array_col)
     stage.setInputCol("_vec").setOutputCol("_out")
-    model = stage.fit(staged) if hasattr(stage, "fit") else stage
-    return model.transform(staged).select(*keys, vector_to_array("_out").alias(out))
+    if hasattr(stage, "fit"):
+        # Fitting and applying read the input twice; it is written once to the shared
+        # checkpoint folder instead of being recomputed.
+        staged = checkpointed(staged)
+        stage = stage.fit(staged)
+    return stage.transform(staged).select(*keys, vector_to_array("_out").alias(out))
 
 
 def scale_standard(df, keys, array_col, out="scaled"):

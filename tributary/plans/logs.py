@@ -87,7 +87,7 @@ SELECT d.destination, file_path, byte_offset, body FROM e, (VALUES ('c1'), ('c2'
 
 def logs_to_time_buckets(spark: SparkSession, root: str, round_minutes: int = 10,
                          bucket_root: str = "/data/events", out: str | None = None,
-                         max_lines_per_file: int = 1000, compression: str | None = None) -> DataFrame:
+                         max_lines_per_file: int = 1_000_000, compression: str | None = None) -> DataFrame:
     """Bodies written as text under time-bucket folders (event time rounded down to
     ``round_minutes``); returns each event with its bucket path."""
     ev = lg.with_bucket_path(events(spark, root), bucket_root, round_minutes)

@@ -106,9 +106,8 @@ FROM slots JOIN st USING (i) GROUP BY source, line_no
 def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Each vector divided by its 1-norm and by its infinity-norm."""
     v = svm_vectors(spark, root)
-    l1 = fe.normalize(v, KEYS, "features", 1.0, "l1")
-    linf = fe.normalize(v, KEYS, "features", float("inf"), "linf")
-    return l1.join(linf, KEYS)
+    l1 = fe.normalize(v, [*KEYS, "features"], "features", 1.0, "l1")
+    return fe.normalize(l1, [*KEYS, "l1"], "features", float("inf"), "linf")
 
 
 NORMALIZE_VECTORS_SQL = PARSED_SVM_SQL + """
