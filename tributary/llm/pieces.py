@@ -27,7 +27,9 @@ SPACE = "▁"
 WORD = re.compile(r" *[^ \n]+| +|\n")
 # Words up to this length are segmented together as rows of a matrix; longer ones alone.
 SHORT = 24
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+# Characters of text whose new words are segmented together.
+GROUP_CHARS = 4_000_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -219,9 +221,10 @@ def encode_pieces(spark: SparkSession, text: Column, key: Column, model: bytes,
         known: list[dict[str, bytes]] = [{} for _ in range(variants)]
         for texts, picked in batches:
             out: list[np.ndarray | None] = []
-            for start in range(0, len(texts), 256):
-                part = [None if t is None else WORD.findall(" " + t) if t else [] for t in texts.iloc[start:start + 256]]
-                variant = picked.iloc[start:start + 256].tolist()
+            group = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
+            for _, rows in texts.groupby(group.to_numpy(), sort=False):
+                part = [None if t is None else WORD.findall(" " + t) if t else [] for t in rows]
+                variant = picked.loc[rows.index].tolist()
                 for v in range(variants):
                     if len(known[v]) > KNOWN_WORDS // variants:
                         known[v] = {}
