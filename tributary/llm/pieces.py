@@ -27,9 +27,9 @@ SPACE = "▁"
 WORD = re.compile(r" *[^ \n]+| +|\n")
 # Words up to this length are segmented together as rows of a matrix; longer ones alone.
 SHORT = 24
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 # Characters of text whose new words are segmented together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -80,6 +80,9 @@ class PieceModel:
         self.merged = np.array([i for _, i in pairs], np.int32)
         self.rank = rank[self.merged].astype(np.int32)
 
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.output.__getitem__, ids.tolist()))[1:].decode()
+
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of joining two symbols; ``_NEVER`` where no piece allows it."""
         keys = left.astype(np.int64) * (self.unknown + 1) + right
@@ -212,15 +215,16 @@ def read_model(path: str) -> bytes:
 
 
 def encode_pieces(spark: SparkSession, text: Column, key: Column, model: bytes, rate: float = 0.1,
-                  seed: int = 0, variants: int = 4) -> Column:
-    """The piece ids of a text column. ``key`` picks one of ``variants`` segmentations."""
+                  seed: int = 0, variants: int = 4, checked: bool = False) -> Column:
+    """The piece ids of a text column. ``key`` picks one of ``variants`` segmentations. With
+    ``checked``, a struct of ``ids`` and ``lossless``: whether they decode to the text."""
     shared = spark.sparkContext.broadcast(model)
 
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        segmenter = Segmenter(PieceModel(shared.value), rate, seed)
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[tuple[pd.Series, list | None]]:
+        pieces = PieceModel(shared.value)
+        segmenter = Segmenter(pieces, rate, seed)
         known: list[dict[str, bytes]] = [{} for _ in range(variants)]
         for texts, picked in batches:
-            out: list[np.ndarray | None] = []
             group = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
             for _, rows in texts.groupby(group.to_numpy(), sort=False):
                 part = [None if t is None else WORD.findall(" " + t) if t else [] for t in rows]
@@ -230,11 +234,19 @@ def encode_pieces(spark: SparkSession, text: Column, key: Column, model: bytes,
                         known[v] = {}
                     words = {w for p, ws in zip(variant, part, strict=True) if p == v and ws for w in ws}
                     known[v].update(segmenter.segment(list(words - known[v].keys()), v))
-                out += [None if ws is None else np.frombuffer(b"".join(map(known[v].__getitem__, ws)), np.int32)
-                        for v, ws in zip(variant, part, strict=True)]
-            yield pd.Series(out, dtype=object)
+                out = [None if ws is None else np.frombuffer(b"".join(map(known[v].__getitem__, ws)), np.int32)
+                       for v, ws in zip(variant, part, strict=True)]
+                same = [None if ids is None else pieces.decode(ids) == t for ids, t in zip(out, rows, strict=True)] if checked else None
+                yield pd.Series(out, dtype=object), same
+
+    def ids_only(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        return (ids for ids, _ in encode(batches))
+
+    def with_check(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame({"ids": ids, "lossless": same}) for ids, same in encode(batches))
 
-    udf = F.pandas_udf(encode, "array<int>").asNondeterministic()
+    udf = F.pandas_udf(with_check, "ids array<int>, lossless boolean") if checked else F.pandas_udf(ids_only, "array<int>")
+    udf = udf.asNondeterministic()
     return udf(text, F.pmod(F.xxhash64(key), F.lit(variants)).cast("int"))
 
 
@@ -243,9 +255,8 @@ def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        output = PieceModel(shared.value).output.__getitem__
+        pieces = PieceModel(shared.value)
         for batch in batches:
-            yield pd.Series([None if ids is None else b"".join(map(output, ids.tolist()))[1:].decode()
-                             for ids in batch], dtype=object)
+            yield pd.Series([None if ids is None else pieces.decode(ids) for ids in batch], dtype=object)
 
     return F.pandas_udf(decode, "string").asNondeterministic()(ids)

@@ -15,7 +15,7 @@ from tributary.llm.contamination import find_contamination, hit_words, is_contam
 from tributary.llm.languages import learn_languages, predict_language
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.personal_data import BASE_KINDS, personal_spans
-from tributary.llm.pieces import decode_pieces, encode_pieces, read_model
+from tributary.llm.pieces import encode_pieces, read_model
 from tributary.llm.repeated_passages import remove_repeated_passages
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.llm.url_rules import judge_pages, url_host, url_path
@@ -62,10 +62,8 @@ def sampled_pieces(spark: SparkSession, root: str, model_path: str | None = None
     """Piece ids of every document under merge dropout, and whether they decode to its text."""
     model = read_model(model_path or tokenizer_file("piece_bpe_32k.model"))
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.withColumn("ids", encode_pieces(spark, F.col("text"), F.col("doc_id"), model))
-    decoded = encoded.withColumn("decoded", decode_pieces(spark, F.col("ids"), model))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                          (F.col("decoded") == F.col("text")).alias("lossless"))
+    encoded = docs.select("doc_id", encode_pieces(spark, F.col("text"), F.col("doc_id"), model, checked=True).alias("p"))
+    return encoded.select("doc_id", F.size("p.ids").cast("long").alias("n_pieces"), "p.ids", "p.lossless")
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
