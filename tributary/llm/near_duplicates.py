@@ -13,7 +13,9 @@ Equal sets count as linked at once, and only their smallest document goes on, so
 never multiply. Links leave a task as one tree per linked set of documents.
 
 Defined results for odd input: a text without words, or null, has an empty set and no links.
-With fewer words than a shingle, the whole sequence is the only member.
+With fewer words than a shingle, the whole sequence is the only member. A row without an id
+has no links and a null component. Repeated rows get equal results; different texts under one
+id may take on each other's links.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ PARTS, ROWS = 20, 3
 # Documents of a group that are compared in one go.
 BLOCK = 512
 
+_NO_ID = -(2**63)
 FEATURES = "id long, n_shingles long, set_key binary, parts array<long>"
 
 
@@ -95,7 +98,7 @@ def linked_trees(sets: list[np.ndarray], threshold: int) -> np.ndarray:
 
 def _links(size: int, threshold: int):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        rows = group.drop_duplicates("id").sort_values("id")
+        rows = group.drop_duplicates(["id", "text"]).sort_values("id")
         ids = rows["id"].to_numpy()
         first = ids[linked_trees([shingle_set(text, size) for text in rows["text"]], threshold)]
         return pd.DataFrame({"a": ids, "b": first})[ids != first]
@@ -118,15 +121,16 @@ def _meeting_groups(features: DataFrame) -> DataFrame:
     parts = parts.join(meeting, "id")
     groups = parts.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
     groups = groups.where("n > 1").groupBy("n", "members").agg(F.min("part").alias("part"))
-    return parts.join(groups.select("part", "n"), "part").select("id", F.col("part").alias("group"), "n")
+    return parts.join(groups.select("part", "n"), "part").select("id", F.col("part").alias("group"), "n").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``, the smallest id that
-    links lead to. Ids must be unique and not null."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    features = checkpointed(rows.mapInPandas(_features(shingle_words), FEATURES))
+    """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest
+    id that links lead to."""
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text).alias("text"))
+    features = rows.mapInPandas(_features(shingle_words), FEATURES)
+    features = checkpointed(features.withColumn("set_key", F.when(F.col("id") != _NO_ID, F.col("set_key"))))
     # Written first, so that the join can split the rows of a set that very many share.
     equal = checkpointed(features.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first")))
     first = checkpointed(features.join(equal, "set_key", "left").select(
@@ -140,4 +144,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = dealt.join(rows, "id").groupBy("group", "pair").applyInPandas(_links(shingle_words, threshold), "a long, b long")
     components = connected_components(links).select(F.col("node").alias("first"), "component")
     return first.join(components, "first", "left").select(
-        F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "first").alias("component_id"))
+        F.nullif("id", F.lit(_NO_ID)).alias(doc_id), "n_shingles",
+        F.nullif(F.coalesce("component", "first"), F.lit(_NO_ID)).alias("component_id"))

@@ -9,7 +9,8 @@ their lengths and the number of ids before it in the shard.
 
 The chunk rows are stored as Parquet, so any store that Spark writes will do, a failed task
 leaves nothing behind, and a reader can open any chunk alone. A null or empty text has only
-the closing id. Documents with equal ids stay separate, in any order.
+the closing id. Documents with equal ids stay separate, in any order; those without an id come
+first.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ CHUNK_IDS = 1 << 18
 LEVEL = 3
 # Distinct words kept by one task; beyond it the memory starts anew.
 KNOWN_WORDS = 1_000_000
+_NO_ID = -(2**63)
 # Latin letters, and a run of them with ASCII punctuation behind it.
 LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
 LETTERS_AND_MARKS = re.compile(f"({LETTERS.pattern})([!-/:-@[-`{{-~]*)")
@@ -150,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         if parts:
             yield pd.DataFrame([_pack_chunk(shard, chunk, before, doc_ids, parts)])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInPandas(pack, CHUNKS).write.option("compression", "uncompressed").parquet(folder)
 
@@ -178,4 +180,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     found = chunks.mapInPandas(unpack, "shard int, doc_id long, start long, n_tokens long, ids binary")
     # One row per shard, and a shard is one task of the writer: far below any broadcast limit.
     return found.join(F.broadcast(shards), "shard").select(
-        "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")

@@ -86,8 +86,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, url: str = "url", html: str
                .agg(F.min("action").alias("shared")))  # "allow" sorts before "block"
     shared = aliases.join(decided, "component").select(F.col("node").alias("shared_address"), "shared")
     own = by_rule.select(F.col("url").alias("judged_url"), "rule", "action")
-    joined = (pages.drop(html).join(own, F.col(url) == F.col("judged_url"), "left")
-              .join(shared, url_address(F.col(url)) == F.col("shared_address"), "left"))
+    rows = pages.select(F.struct(*[F.col(f"`{name}`") for name in pages.columns if name != html]).alias("page"), F.col(url).alias("page_url"))
+    joined = (rows.join(own, F.col("page_url") == F.col("judged_url"), "left")
+              .join(shared, url_address(F.col("page_url")) == F.col("shared_address"), "left"))
     verdict = F.coalesce("action", "shared", F.lit("allow"))
-    judged = F.struct(F.col("rule").alias("rule"), verdict.alias("verdict"))
-    return joined.withColumn("judged", judged).drop("judged_url", "rule", "action", "shared_address", "shared")
+    return joined.select("page.*", F.struct("rule", verdict.alias("verdict")).alias("judged"))
