@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.feature import (FeatureHasher, IndexToString, Interaction, SQLTransformer,
                                 StringIndexer, VectorAssembler, VectorIndexer, Imputer)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import (assemble, binarize, bucket_index, frequency_index,
@@ -305,13 +305,16 @@ SELECT * FROM p WHERE age::VARCHAR = '35' AND degree::VARCHAR = '2' AND gender::
 """
 
 
+def profile_json() -> Column:
+    """The profile columns of a row as a JSON object (null fields left out)."""
+    return F.to_json(F.struct(F.col("id"), F.col("label"), F.col("name"), F.col("age"), F.col("degree"),
+                              F.col("gender"), F.col("declare"), F.col("day_of_week").alias("dayOfWeek"),
+                              F.col("day_of_month").alias("dayOfMonth")))
+
+
 def encode_profiles(profiles: DataFrame) -> DataFrame:
-    """Topic records keyed by id: key = id as text, value = the profile as a JSON object
-    (null fields left out)."""
-    body = F.struct(F.col("id"), F.col("label"), F.col("name"), F.col("age"), F.col("degree"),
-                    F.col("gender"), F.col("declare"), F.col("day_of_week").alias("dayOfWeek"),
-                    F.col("day_of_month").alias("dayOfMonth"))
-    return profiles.select(F.col("id").cast("string").alias("key"), F.to_json(body).alias("value"))
+    """Topic records keyed by id: key = id as text, value = the profile as JSON."""
+    return profiles.select(F.col("id").cast("string").alias("key"), profile_json().alias("value"))
 
 
 def encode_profiles_as_records(spark: SparkSession, root: str) -> DataFrame:
