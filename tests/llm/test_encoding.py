@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm.pieces import WORD, PieceModel, Segmenter, decode_pieces, encode_pieces, read_model
+from tributary.llm.pieces import WORD, PieceModel, Sampler, Segmenter, decode_pieces, encode_pieces, read_model
 from tributary.llm.token_files import WordEncoder, pack_block, read_token_files, unpack_block, write_token_files
 
 TEXTS = ["", " ", "a  b\n\nc ", "Plain words, then more words.", "x" * 200, "日本語 ▁ é É   İx", "don't 12 <|endoftext|>x", "\ttab\x85 \x1c q%%%"]
@@ -28,25 +28,33 @@ def test_without_dropout_pieces_equal_the_library(model):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    segmenter = Segmenter(PieceModel(model), 0.0, 0)
+    segmenter = Segmenter(PieceModel(model), 0.0)
     for text in [t for t in TEXTS if t and "▁" not in t]:  # the library reads this mark as a space
         words = WORD.findall(" " + text)
-        known = segmenter.segment(list(set(words)), 0)
-        assert np.frombuffer(b"".join(known[w] for w in words), np.int32).tolist() == library.encode(text)
+        assert np.frombuffer(b"".join(segmenter.segment(words, np.zeros(len(words), np.uint64))), np.int32).tolist() == library.encode(text)
 
 
 def test_short_and_long_words_take_the_same_merges(model):
-    segmenter, pick = Segmenter(PieceModel(model), 0.3, 5), random.Random(3)
+    segmenter, pick = Segmenter(PieceModel(model), 0.3), random.Random(3)
     words = ["".join(pick.choice("etaoinshr é▁") for _ in range(12)) for _ in range(300)]
     assert segmenter.together(words, 1) == [segmenter.alone(word, 1) for word in words]
 
 
-def test_pieces_vary_by_variant_and_decode_to_the_text(spark, model):
+def test_pieces_vary_by_document_and_decode_to_the_text(spark, model):
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate([*TEXTS, None] + ["the same sentence again"] * 30)], "key long, text string, ids string")
     encoded = df.withColumn("pieces", encode_pieces(spark, F.col("text"), F.col("key"), model, rate=0.3))
     rows = encoded.withColumn("back", decode_pieces(spark, F.col("pieces"), model)).collect()
     assert all(r.back == r.text for r in rows)
-    assert 1 < len({tuple(r.pieces) for r in rows if r.text == "the same sentence again"}) <= 4
+    assert len({tuple(r.pieces) for r in rows if r.text == "the same sentence again"}) > 4
+
+
+def test_every_occurrence_of_a_word_is_drawn_on_its_own(model):
+    pieces = PieceModel(model)
+    sampler, words = Sampler(pieces, 0.1, 0), [" sentence", " again", " " + "long" * 9] * 2000
+    keys = sampler.keys(np.array([5, 6], np.uint64), np.array([3000, 3000]))
+    found = sampler.segment(words, keys)
+    assert found == Segmenter(pieces, 0.1).segment(words, keys)  # kept results change nothing
+    assert min(len(set(found[:3000:3])), len(set(found[3000::3]))) > 4 and found[:3000] != found[3000:]
 
 
 def test_word_encoder_equals_the_whole_tokenizer(tokenizer):

@@ -1,13 +1,14 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
 A byte-pair model joins neighbouring pieces, the best-scored candidate first. With dropout,
-each candidate is skipped if a hash keyed by the seed, the variant, the word and the
-candidate's place falls below the dropout rate. Segmentations therefore vary between
-variants and seeds, and repeat exactly when a lost task runs again. With rate 0 the result
-equals the library's own.
-
-Pieces never cross from a word into the space after it, so each distinct word is segmented
-once per task and variant. Spaces, line breaks, unknown characters (as bytes) and the
+each candidate is skipped if a hash keyed by the seed, the document, the word's position in
+it and the candidate's place falls below the dropout rate. Every occurrence of a word is
+therefore drawn on its own, and repeats exactly when a lost task runs again. With rate 0 the
+result equals the library's own.
+
+Pieces never cross from a word into the space after it, so words are segmented one by one.
+An occurrence that skips none of the merges its word takes without dropout has the word's
+plain segmentation, which is kept; the others are segmented anew. Spaces, line breaks, unknown characters (as bytes) and the
 model's own space mark all survive decoding. A null text encodes as null; an empty one as no
 pieces. The model must use the identity normaliser, a dummy prefix and byte fallback.
 """
@@ -91,33 +92,35 @@ class PieceModel:
         return np.where(found, self.rank[at], _NEVER), self.merged[at]
 
 
-class Segmenter:
-    """Segments words with dropout, keyed by seed and variant."""
+def _place(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the candidate that joins two symbols of a word."""
+    place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
+    return _mix(place + np.uint64(0x9E3779B97F4A7C15))
 
-    def __init__(self, model: PieceModel, rate: float, seed: int):
-        self.model, self.seed = model, seed
-        self.limit = np.uint64(min(int(rate * 2**64), 2**64 - 1))
 
-    def _skipped(self, key: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
-        place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-        return _mix(key ^ _mix(place + np.uint64(0x9E3779B97F4A7C15))) < self.limit
+class Segmenter:
+    """Segments words with dropout. Each word comes with the key of its draws."""
 
-    def key(self, word: str, variant: int) -> int:
-        import xxhash
+    def __init__(self, model: PieceModel, rate: float):
+        self.model = model
+        self.limit = np.uint64(min(int(rate * 2**64), 2**64 - 1))
 
-        return xxhash.xxh64_intdigest(word.encode(), seed=(self.seed * 1_000_003 + variant) % 2**64)
+    def skipped(self, key: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return _mix(key ^ place) < self.limit
 
-    def together(self, words: list[str], variant: int) -> list[bytes]:
+    def together(self, words: list[str], keys: np.ndarray | int, merges: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
         """Segment words of one length: every step joins the best candidate of each word.
 
         A symbol stays in the column where it starts; ``after`` and ``before`` link it to
-        its neighbours, and the column of a symbol joined to its left becomes -1."""
+        its neighbours, and the column of a symbol joined to its left becomes -1. ``merges``
+        receives the places of all merges, word by word, and their number in each word."""
         size, count = len(words[0]), len(words)
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols = self.model.chars[points].reshape(count, size)
         after = np.tile(np.arange(1, size + 3, dtype=np.int32), (count, 1))
         before = np.tile(np.arange(-1, size + 1, dtype=np.int32), (count, 1))
-        key = np.array([self.key(word, variant) for word in words], np.uint64)
+        key = np.broadcast_to(np.asarray(keys, np.uint64), count)
+        taken: list[tuple[np.ndarray, np.ndarray]] = []
         rank = np.full((count, size), _NEVER, np.int32)
         merged = np.zeros((count, size), np.int32)
 
@@ -129,7 +132,7 @@ class Segmenter:
             ranks, results = self.model.find(symbols[rows, starts], symbols[rows, middles])
             possible = ranks != _NEVER
             at = [part[possible] for part in (rows, starts, middles)]
-            skipped = self._skipped(key[at[0]], at[1], at[2], after[at[0], at[2]])
+            skipped = self.skipped(key[at[0]], _place(at[1], at[2], after[at[0], at[2]]))
             ranks[np.flatnonzero(possible)[skipped]] = _NEVER
             rank[rows, starts], merged[rows, starts] = ranks, results
 
@@ -144,10 +147,15 @@ class Segmenter:
             symbols[active, best] = merged[active, best]
             symbols[active, gone], rank[active, gone] = -1, _NEVER
             following = after[active, gone]
+            if merges is not None:
+                taken.append((active, _place(best, gone, following)))
             after[active, best], before[active, following] = following, best
             propose(active, best)
             left = before[active, best]
             propose(active[left >= 0], left[left >= 0])
+        if merges is not None:
+            rows, places = map(np.concatenate, zip((active, np.zeros(0, np.uint64)), *taken, strict=True))
+            merges.append((places[rows.argsort(kind="stable")], np.bincount(rows, minlength=count)))
         kept = symbols >= 0
         ends = 4 * np.cumsum(kept.sum(axis=1))
         ids = symbols[kept].astype(np.int32).tobytes()
@@ -156,11 +164,10 @@ class Segmenter:
             found[i] = self._ids(words[i], [*np.flatnonzero(kept[i]).tolist(), size])
         return found
 
-    def alone(self, word: str, variant: int) -> bytes:
+    def alone(self, word: str, key: int) -> bytes:
         """Segment one word of any length with a heap of candidates."""
         ends = list(range(1, len(word) + 1))  # end of the symbol that starts at each place
         before = list(range(-1, len(word) - 1))  # start of the symbol to its left
-        key = np.uint64(self.key(word, variant))
         live, symbol = [True] * len(word), [self.model.symbols.get(c, self.model.unknown) for c in word]
         agenda: list[tuple[int, int, int, int, int]] = []
 
@@ -171,7 +178,7 @@ class Segmenter:
             middles = [ends[s] for s in starts]
             lasts = [ends[m] for m in middles]
             rank, merged = self.model.find(np.array([symbol[s] for s in starts]), np.array([symbol[m] for m in middles]))
-            skipped = self._skipped(key, np.array(starts), np.array(middles), np.array(lasts))
+            skipped = self.skipped(np.uint64(key), _place(np.array(starts), np.array(middles), np.array(lasts)))
             for entry in zip(rank.tolist(), starts, middles, lasts, merged.tolist(), skipped.tolist(), strict=True):
                 if entry[0] != _NEVER and not entry[5]:
                     heapq.heappush(agenda, entry[:5])
@@ -193,18 +200,72 @@ class Segmenter:
             ids += [piece] if piece is not None else [self.model.bytes[b] for b in word[start:end].encode()]
         return np.array(ids, np.int32).tobytes()
 
-    def segment(self, words: list[str], variant: int) -> dict[str, bytes]:
+    def segment(self, words: list[str], keys: np.ndarray) -> list[bytes]:
         """The piece ids of each word, as 32-bit integers."""
-        by_length: dict[int, list[str]] = {}
-        found = {}
-        for word in words:
-            if len(word) > SHORT:
-                found[word] = self.alone(word, variant)
+        found = [b""] * len(words)
+        for rows in _by_length(words):
+            group = [words[i] for i in rows]
+            if len(group[0]) > SHORT:
+                ids = [self.alone(word, key) for word, key in zip(group, keys[rows].tolist(), strict=True)]
             else:
-                by_length.setdefault(len(word), []).append(word)
-        for group in by_length.values():
-            for i in range(0, len(group), 20_000):
-                found.update(zip(group[i:i + 20_000], self.together(group[i:i + 20_000], variant), strict=True))
+                ids = self.together(group, keys[rows])
+            for i, result in zip(rows, ids, strict=True):
+                found[i] = result
+        return found
+
+
+def _by_length(words: list[str]) -> Iterator[list[int]]:
+    """The numbers of words of one length, at most 20,000 at a time."""
+    groups: dict[int, list[int]] = {}
+    for i, word in enumerate(words):
+        groups.setdefault(len(word), []).append(i)
+    for rows in groups.values():
+        yield from (rows[i:i + 20_000] for i in range(0, len(rows), 20_000))
+
+
+class Sampler:
+    """Segments each occurrence of a word by its own draws, and keeps plain segmentations."""
+
+    def __init__(self, model: PieceModel, rate: float, seed: int):
+        self.plain, self.drawn, self.seed = Segmenter(model, 0.0), Segmenter(model, rate), _mix(np.array([seed % 2**64], np.uint64))
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids: list[bytes] = []
+        self.merges, self.ends = np.zeros(0, np.uint64), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        merges = [(self.merges, np.diff(self.ends))]
+        for rows in _by_length(words):
+            group = [words[i] for i in rows]
+            self.numbers.update(zip(group, range(len(self.ids), len(self.ids) + len(group)), strict=True))
+            self.ids += self.plain.together(group, 0, merges)
+        places, numbers = map(np.concatenate, zip(*merges, strict=True))
+        self.merges, self.ends = places, np.r_[0, np.cumsum(numbers)]
+
+    def keys(self, documents: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The key of every word of some documents, given their keys and numbers of words."""
+        first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        position = (np.arange(len(first)) - first).astype(np.uint64)
+        return _mix(np.repeat(_mix(documents ^ self.seed), lengths) + position)
+
+    def segment(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The piece ids of each occurrence, as 32-bit integers."""
+        if len(self.numbers) > KNOWN_WORDS:
+            self.forget()
+        self.learn([word for word in set(words) - self.numbers.keys() if len(word) <= SHORT])
+        number = np.array([self.numbers.get(word, -1) for word in words], np.int64)
+        # Long words nearly always skip a merge, so they have no plain segmentation here.
+        lengths = np.where(number < 0, 0, self.ends[number + 1] - self.ends[number])
+        owner = np.repeat(np.arange(len(words)), lengths)
+        merge = np.arange(len(owner)) + np.repeat(self.ends[number] - np.cumsum(lengths) + lengths, lengths)
+        anew = number < 0
+        anew[owner[self.drawn.skipped(keys[owner], self.merges[merge])]] = True
+        found = [self.ids[n] for n in number.tolist()] if self.ids else [b""] * len(words)
+        rows = np.flatnonzero(anew)
+        for i, ids in zip(rows.tolist(), self.drawn.segment([words[i] for i in rows.tolist()], keys[rows]), strict=True):
+            found[i] = ids
         return found
 
 
@@ -215,27 +276,25 @@ def read_model(path: str) -> bytes:
 
 
 def encode_pieces(spark: SparkSession, text: Column, key: Column, model: bytes, rate: float = 0.1,
-                  seed: int = 0, variants: int = 4, checked: bool = False) -> Column:
-    """The piece ids of a text column. ``key`` picks one of ``variants`` segmentations. With
-    ``checked``, a struct of ``ids`` and ``lossless``: whether they decode to the text."""
+                  seed: int = 0, checked: bool = False) -> Column:
+    """The piece ids of a text column. ``key`` names the document in the draws: equal texts
+    with one key are cut alike. With ``checked``, a struct of ``ids`` and ``lossless``: whether
+    they decode to the text."""
     shared = spark.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[tuple[pd.Series, list | None]]:
         pieces = PieceModel(shared.value)
-        segmenter = Segmenter(pieces, rate, seed)
-        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
-        for texts, picked in batches:
+        sampler = Sampler(pieces, rate, seed)
+        for texts, documents in batches:
             group = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
             for _, rows in texts.groupby(group.to_numpy(), sort=False):
-                part = [None if t is None else WORD.findall(" " + t) if t else [] for t in rows]
-                variant = picked.loc[rows.index].tolist()
-                for v in range(variants):
-                    if len(known[v]) > KNOWN_WORDS // variants:
-                        known[v] = {}
-                    words = {w for p, ws in zip(variant, part, strict=True) if p == v and ws for w in ws}
-                    known[v].update(segmenter.segment(list(words - known[v].keys()), v))
-                out = [None if ws is None else np.frombuffer(b"".join(map(known[v].__getitem__, ws)), np.int32)
-                       for v, ws in zip(variant, part, strict=True)]
+                part = [WORD.findall(" " + t) if t else [] for t in rows]
+                lengths = np.array([len(words) for words in part])
+                keys = sampler.keys(documents.loc[rows.index].to_numpy(np.int64).view(np.uint64), lengths)
+                found = sampler.segment([word for words in part for word in words], keys)
+                ends = np.cumsum(lengths).tolist()
+                out = [None if t is None else np.frombuffer(b"".join(found[start:end]), np.int32)
+                       for t, start, end in zip(rows, [0, *ends], ends)]
                 same = [None if ids is None else pieces.decode(ids) == t for ids, t in zip(out, rows, strict=True)] if checked else None
                 yield pd.Series(out, dtype=object), same
 
@@ -247,7 +306,7 @@ def encode_pieces(spark: SparkSession, text: Column, key: Column, model: bytes,
 
     udf = F.pandas_udf(with_check, "ids array<int>, lossless boolean") if checked else F.pandas_udf(ids_only, "array<int>")
     udf = udf.asNondeterministic()
-    return udf(text, F.pmod(F.xxhash64(key), F.lit(variants)).cast("int"))
+    return udf(text, F.xxhash64(key))
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
