@@ -41,6 +41,16 @@ def test_personal_data_is_confirmed_and_masked():
     assert find_spans("1" * 200_000 + "a" * 200_000 + "@") == []  # takes linear time
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers in made-up surroundings.
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68539007547034"
+    for text, accounts in [(f"{spanish} BIC CAIXESBB", [spanish]), (f"{belgian} BIC GEBABEBB", [belgian]),
+                           ("ES9121000418450200051332 2024", ["ES9121000418450200051332"]), (f"REF AB12 {spanish} {belgian} 7", [spanish, belgian]),
+                           (f"{belgian}0000", []), ("NO93 8601 1117 947 KID 12", ["NO93 8601 1117 947"])]:
+        assert [text[a:b] for kind, a, b, _ in find_spans(text) if kind == "iban"] == accounts
+    assert mask_spans(f"{belgian} BIC GEBABEBB") == "[IBAN] BIC GEBABEBB"
+
+
 def test_fingerprints_estimate_weighted_overlap(spark):
     pick, rows, true = random.Random(1), [], []
     for key in range(150):

@@ -28,9 +28,26 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+# Characters of a bank account number by country code, as registered under ISO 13616.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern(groups: str, rest: str) -> re.Pattern[str]:
+    return re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){%s}%s(?![A-Za-z0-9])" % (groups, rest))
+
+
+_IBANS = {code: _iban_pattern(str(length // 4 - 1), " ?[A-Z0-9]{%d}" % (length % 4) if length % 4 else "")
+          for length, codes in _IBAN_LENGTHS.items() for code in codes.split()}
+_OTHER_IBAN = _iban_pattern("2,7", "(?: ?[A-Z0-9]{1,3})?")  # country codes that are not registered
+
 # Score of a confirmed span without context, and the words that raise it when they stand
 # within CONTEXT_CHARS before it or half as many after it.
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
@@ -78,6 +95,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # The country sets the length, so words and numbers that follow are not taken in.
+    start = _IBAN_START.search(text)
+    while start:
+        found = _IBANS.get(start[0][:2], _OTHER_IBAN).match(text, start.start())
+        confirmed = found and passes_mod97(found[0].replace(" ", ""))
+        if confirmed:
+            yield found.span()
+        start = _IBAN_START.search(text, found.end() if confirmed else start.end())
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -95,7 +123,6 @@ _CHECKED = {
     "ip": (_IP, _is_ip),
     "card": (_CARD, _is_card),
     "phone": (_PHONE, lambda found: 9 <= len(_digits(found)) <= 15),
-    "iban": (_IBAN, lambda found: passes_mod97(found.replace(" ", ""))),
     "ssn": (_SSN, lambda found: True),
 }
 
@@ -109,7 +136,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of one text, by start and then by the order of ``KINDS``."""
     if not text:
         return []
-    spans = [("email", start, end) for start, end in _emails(text)]
+    spans = [("email", start, end) for start, end in _emails(text)] + [("iban", start, end) for start, end in _ibans(text)]
     for kind, (pattern, confirmed) in _CHECKED.items():
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if confirmed(m[0])]
     scored = [(kind, start, end, _score(text, kind, start, end)) for kind, start, end in spans]
