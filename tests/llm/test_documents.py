@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tributary.llm.components import connected_components
 from tributary.llm.fingerprints import fingerprint_texts, likeness
 from tributary.llm.languages import learn_languages, predict_language
 from tributary.llm.personal_data import find_spans, mask_spans
-from tributary.llm.url_rules import judge_pages
+from tributary.llm.url_rules import judge_pages, resolved_url
 
 
 def test_languages_are_told_apart(spark, mid_root):
@@ -78,6 +79,25 @@ def test_rules_and_aliases_judge_pages(spark):
                    5: (None, "allow"), 6: (None, "allow"), 7: ("bad.net/", "block"), 8: ("bad.net/", "block")}
 
 
+def test_targets_that_are_no_pages_are_judged(spark):
+    canonical, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [("https://foo.org/1", canonical % "https://x.example.net/es/1"), ("https://foo.org/2", refresh % "//example.net/es/2"),
+             ("https://foo.org/a/b", canonical % "../es/3"), ("https://foo.org/4", canonical % "https://www.bar.org/p/"),
+             ("http://bar.org/p", refresh % "https://example.net/es/4"), ("https://foo.org/5", canonical % "https://example.net/fr/5")]
+    rules = spark.createDataFrame([("example.net", "/es/", "block"), ("foo.org", "/es/", "block")], "host string, path string, action string")
+    df = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.judged["verdict"] for r in judge_pages(df, rules).collect()}
+    assert got == dict.fromkeys(range(5), "block") | {5: "allow"}
+
+
+def test_links_resolve_as_in_a_browser(spark):
+    bases = ["https://a.org/b/c/d?q#f", "http://a.org"]
+    links = ["/x", "x?y=/../z", "./x", "../../../x", "..", "?y", "//h.org/x", "HTTP://h.org/x/y", "x/./y/"]
+    df = spark.createDataFrame([(b, link) for b in bases for link in links], "base string, link string")
+    got = df.select("*", resolved_url(F.col("base"), F.col("link")).alias("url")).collect()
+    assert [r.url.lower() for r in got] == [urljoin(r.base, r.link).lower() for r in got]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (201, 200), (200, 201)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -4,7 +4,8 @@ A rule names a host and the start of a path. It fits the host and all its subdom
 several that fit, the longest wins, and ``allow`` wins between equally long ones. Pages that
 no rule fits take the decision of their aliases: addresses tied by redirects, canonical
 links, or the forms that sites redirect to one address (the ``www.`` and ``m.`` hosts, a
-closing slash, tracking parameters). An allowed alias outweighs blocked ones, and a page
+closing slash, tracking parameters). Targets of links and redirects are judged by the rules
+too, whether or not they are pages of the table. An allowed alias outweighs blocked ones, and a page
 without any decided alias is allowed.
 
 A null url or one without ``://`` has an empty host and path, fits no rule and is allowed.
@@ -49,13 +50,44 @@ def canonical_address(address: Column) -> Column:
     return F.regexp_replace(untracked, r"/(?=$|\?)", "")
 
 
-def alias_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Edges between the addresses of one page: to its redirect form, to the canonical link
-    that it declares and to the target of an immediate redirect."""
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments carried out."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(walked, "/")).otherwise(path)
+
+
+def resolved_url(base: Column, link: Column) -> Column:
+    """The url that a link on the page ``base`` leads to."""
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(url_path(base), r"[^/]*$", "")
+    url = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+           .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
+           .when(link.startswith("/"), F.concat(site, link))
+           .when(link.startswith("?"), F.concat(site, url_path(base), link))
+           .when(link.startswith("#"), base)
+           .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
+    return F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), _without_dots(url_path(url)),
+                    F.regexp_extract(url, r"(?s)^[^?#]*(.*)$", 1))
+
+
+def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """``url`` of each page and ``target``: its canonical link and its immediate redirect."""
+    links = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    found = pages.select(F.col(url).alias("url"), F.explode(links).alias("link")).where("link <> ''")
+    return found.select("url", resolved_url(F.col("url"), F.col("link")).alias("target")).where(url_host(F.col("target")) != "")
+
+
+def alias_edges(pages: DataFrame, links: DataFrame, url: str = "url") -> DataFrame:
+    """Edges between the addresses of one page: from each page and link target to its redirect
+    form, and from pages to the targets that they declare."""
+    target = url_address(F.col("target"))
+    tied = links.select(F.explode(F.array(F.struct(url_address(F.col("url")).alias("a"), target.alias("b")),
+                                          F.struct(target.alias("a"), canonical_address(target).alias("b")))).alias("edge"))
     address = url_address(F.col(url))
-    links = F.array(canonical_address(address), url_address(F.regexp_extract(html, _CANONICAL, 1)),
-                    url_address(F.regexp_extract(html, _REFRESH, 1)))
-    return pages.select(address.alias("a"), F.explode(links).alias("b")).where("a <> b")
+    return pages.select(address.alias("a"), canonical_address(address).alias("b")).union(tied.select("edge.*")).where("a <> b")
 
 
 def judge_by_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
@@ -79,8 +111,10 @@ def judge_by_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> Data
 
 def judge_pages(pages: DataFrame, rules: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` without its ``html``, with a struct column ``judged``: ``rule`` and ``verdict``."""
-    by_rule = checkpointed(judge_by_rules(pages, rules, url))
-    aliases = connected_components(alias_edges(pages, url, html))
+    links = checkpointed(declared_links(pages, url, html))
+    urls = pages.select(F.col(url).alias("url")).union(links.select("target"))
+    by_rule = checkpointed(judge_by_rules(urls, rules))
+    aliases = connected_components(alias_edges(pages, links, url))
     addresses = by_rule.select(url_address(F.col("url")).alias("node"), "action")
     decided = (addresses.join(aliases, "node").groupBy("component")
                .agg(F.min("action").alias("shared")))  # "allow" sorts before "block"
