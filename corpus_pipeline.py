@@ -16,8 +16,12 @@ from tributary.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter, whose language nobody can tell."""
-    found = predict_language(F.col("text"), learn_languages(docs))
+    """Drop documents without any letter, whose language nobody can tell. Without labelled
+    documents to learn from, all others stay."""
+    prototypes = learn_languages(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(F.col("text"), prototypes)
     judged = docs.select(F.struct("*").alias("doc"), found["lang"].alias("found"))
     return judged.where(F.col("found") != UNKNOWN).select("doc.*")
 

@@ -78,3 +78,10 @@ def test_stages_take_odd_rows_and_extra_columns(spark, documents, root, name, go
     if name != "piece ids":
         assert got.columns == clashing.columns
     assert stage(spark, clashing.limit(0), root).count() == 0
+
+
+def test_documents_without_labels_keep_every_text_with_a_letter(spark, documents, root):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    got = dict(corpus_pipeline.STAGES)["language"](spark, unlabelled, root)
+    assert got.columns == unlabelled.columns
+    assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 7, 7, 11, 12, BIG]
