@@ -85,3 +85,14 @@ def test_documents_without_labels_keep_every_text_with_a_letter(spark, documents
     got = dict(corpus_pipeline.STAGES)["language"](spark, unlabelled, root)
     assert got.columns == unlabelled.columns
     assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 7, 7, 11, 12, BIG]
+
+
+def test_language_stage_drops_what_is_like_no_labelled_language(spark, mid_root, root):
+    docs = spark.read.parquet(f"{mid_root}/documents.parquet").select("doc_id", "text", F.expr("if(doc_id % 2 = 0, lang, null)").alias("lang"))
+    # Made up for this test: Greek, Chinese, and letters without sense.
+    strange = ["Η γλώσσα είναι ένα σύστημα επικοινωνίας των ανθρώπων με λέξεις", "语言是人类最重要的交际工具也是思维的工具" * 3,
+               "xkqzj wvbnq zzxqk pqwxz jjqvk wqxzv kkzqj vxwqp zqkxj qqvwz"]
+    added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(strange)], "doc_id long, text string, lang string")
+    kept = dict(corpus_pipeline.STAGES)["language"](spark, docs.union(added), root).select("doc_id")
+    assert kept.where("doc_id < 0").count() == 0
+    assert docs.where(F.col("text").rlike(r"\p{L}")).join(kept, "doc_id", "left_anti").count() == 0

@@ -83,9 +83,11 @@ class Encoder:
         first, second, third = (np.roll(table, turn, axis=1) for turn in (2, 1, 0))
         return (first[letters[0]] * second[letters[1]] * third[letters[2]]).astype(np.float32)
 
-    def encode(self, texts: list[str], groups: np.ndarray | None = None, n_groups: int = 0) -> np.ndarray:
-        """One vector per text, or per group of texts."""
+    def encode(self, texts: list[str], groups: np.ndarray | None = None, n_groups: int = 0, even: bool = False) -> np.ndarray:
+        """One vector per text, or per group of texts; with ``even``, texts of any length weigh alike."""
         counts, letters, _, alphabet = run_counts(texts)
+        if even:
+            counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
         if groups is not None:
             summed = np.zeros((n_groups, counts.shape[1]), np.float32)
             np.add.at(summed, groups, counts)
@@ -106,8 +108,9 @@ def text_groups(texts: list[str]) -> Iterator[slice]:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                    dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
-    """Unit prototypes by language, from every row that has both a text and a label.
+                    dimensions: int = DIMENSIONS, even: bool = False) -> dict[str, np.ndarray]:
+    """Unit prototypes by language, from every row that has both a text and a label. With
+    ``even``, texts weigh alike, so that a very long one does not outweigh its language.
 
     The result has one vector per distinct label, which is what reaches the driver."""
 
@@ -117,7 +120,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             texts = batch["text"].tolist()
             for part in text_groups(texts):
                 numbers, names = pd.factorize(batch["lang"].iloc[part])
-                for name, vector in zip(names, encoder.encode(texts[part], numbers, len(names)), strict=True):
+                for name, vector in zip(names, encoder.encode(texts[part], numbers, len(names), even), strict=True):
                     totals[name] = totals.get(name, 0) + vector.astype(np.float64)
         if totals:
             yield pd.DataFrame({"lang": list(totals), "vector": [v.tolist() for v in totals.values()]})
