@@ -197,3 +197,15 @@ def test_segment_tfidf_shape(spark, small_root):
     got = cp.segment_corpus_tfidf(spark, small_root).toPandas()
     assert len(got) == cp.extract_corpus_lines(spark, small_root).count()
     assert got.tfidf.map(len).eq(10).all()
+
+
+def test_files_are_checked_by_many_tasks_and_listed_in_one_file(spark, tmp_path):
+    files = spark.range(0, 8, 1, 4).selectExpr("concat(id, '.pdf') as path", "cast('' as binary) as content")
+    spark.sparkContext.setJobGroup("skipped-files", "list of skipped files")
+    cp.write_skipped_files(files, str(tmp_path / "skipped"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("skipped-files") for s in tracker.getJobInfo(job).stageIds}
+    written = [path.read_text() for path in (tmp_path / "skipped").glob("*.csv")]
+    assert len(written) == 1 and len(written[0].splitlines()) == 9
+    assert any(info.numTasks > 1 for info in map(tracker.getStageInfo, stages) if info)

@@ -95,14 +95,18 @@ def char_report(index: DataFrame) -> DataFrame:
     return report.select("count", "character", "documents").orderBy(F.desc("count"), F.desc("character"))
 
 
+def write_skipped_files(files: DataFrame, folder: str) -> None:
+    """Write the list of unreadable files as one CSV file; all tasks share in checking them."""
+    skipped_files(files).repartition(1).write.mode("overwrite").option("header", "true").csv(folder)
+
+
 def corpus_char_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The sorted character report, written as one CSV file (with a header) next to a
     list of skipped files; returns the report."""
     folder = out or run_folder(spark, "char-report")
     report = char_report(char_document_index(spark, root))
     report.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{folder}/report")
-    skipped_files(read_table(spark, root, "corpus_files")).coalesce(1).write.mode("overwrite") \
-        .option("header", "true").csv(f"{folder}/skipped")
+    write_skipped_files(read_table(spark, root, "corpus_files"), f"{folder}/skipped")
     return report
 
 
