@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.llm.alignment import align_tokens, with_link_counts
 from tributary.llm.contamination import find_contamination, hit_words, is_contaminated
 from tributary.llm.languages import learn_languages, predict_language
 from tributary.llm.near_duplicates import near_duplicates
@@ -108,3 +109,14 @@ def tokenized_documents(spark: SparkSession, root: str, tokenizer_path: str | No
     folder = run_folder(spark, "token-files")
     write_token_files(read_table(spark, root, "documents"), folder, definition, END_OF_DOCUMENT)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model line up in every document."""
+    with open(tokenizer_file("byte_bpe_50k.json", folder), encoding="utf-8") as file:
+        definition = file.read()
+    model = read_model(tokenizer_file("piece_bpe_32k.model", folder))
+    docs = read_table(spark, root, "documents").select("doc_id", align_tokens(spark, F.col("text"), definition, model).alias("t"))
+    digest = F.when(F.col("t.n_a") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256")
+    found = with_link_counts(docs.select("doc_id", "t.n_a", "t.n_b", "t.n_groups", digest, "t.pairs", "t.times"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
