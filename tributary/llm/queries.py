@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.alignment import align_tokens, with_link_counts
 from tributary.llm.contamination import find_contamination, hit_words, is_contaminated
 from tributary.llm.languages import learn_languages, predict_language
+from tributary.llm.mixing import count_words, mix_sources
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.personal_data import BASE_KINDS, personal_spans
 from tributary.llm.pieces import encode_pieces, read_model
@@ -120,3 +121,15 @@ def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) ->
     digest = F.when(F.col("t.n_a") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256")
     found = with_link_counts(docs.select("doc_id", "t.n_a", "t.n_b", "t.n_groups", digest, "t.pairs", "t.times"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a training mix takes of each document. Sources weigh 1, 2 and 3 in turn, in
+    the order of their names; within a source, documents labelled good are drawn twice as readily
+    as others and those labelled bad half as readily."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    labels = read_table(spark, root, "labels").where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
+    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # one row per source
+    weights = docs.select("source").distinct().select("source", ((rank - 1) % 3 + 1).alias("weight"))
+    return mix_sources(docs.join(labels, "doc_id", "left").withColumn("quality", quality), weights, quality="quality")
