@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ WORD = re.compile(r" *[^ \n]+| +|\n")
 SHORT = 24
 KNOWN_WORDS = 500_000
 # Characters of text whose new words are segmented together.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 2_000_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -98,6 +99,10 @@ def _place(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray
     return _mix(place + np.uint64(0x9E3779B97F4A7C15))
 
 
+# The same hashes for all places in short words, by start, middle and end.
+_PLACES = _place(*np.indices((SHORT + 1,) * 3))
+
+
 class Segmenter:
     """Segments words with dropout. Each word comes with the key of its draws."""
 
@@ -132,7 +137,7 @@ class Segmenter:
             ranks, results = self.model.find(symbols[rows, starts], symbols[rows, middles])
             possible = ranks != _NEVER
             at = [part[possible] for part in (rows, starts, middles)]
-            skipped = self.skipped(key[at[0]], _place(at[1], at[2], after[at[0], at[2]]))
+            skipped = self.skipped(key[at[0]], _PLACES[at[1], at[2], after[at[0], at[2]]])
             ranks[np.flatnonzero(possible)[skipped]] = _NEVER
             rank[rows, starts], merged[rows, starts] = ranks, results
 
@@ -148,7 +153,7 @@ class Segmenter:
             symbols[active, gone], rank[active, gone] = -1, _NEVER
             following = after[active, gone]
             if merges is not None:
-                taken.append((active, _place(best, gone, following)))
+                taken.append((active, _PLACES[best, gone, following]))
             after[active, best], before[active, following] = following, best
             propose(active, best)
             left = before[active, best]
@@ -202,24 +207,21 @@ class Segmenter:
 
     def segment(self, words: list[str], keys: np.ndarray) -> list[bytes]:
         """The piece ids of each word, as 32-bit integers."""
-        found = [b""] * len(words)
+        found = np.empty(len(words), object)
         for rows in _by_length(words):
-            group = [words[i] for i in rows]
+            group = [words[i] for i in rows.tolist()]
             if len(group[0]) > SHORT:
-                ids = [self.alone(word, key) for word, key in zip(group, keys[rows].tolist(), strict=True)]
+                found[rows] = [self.alone(word, key) for word, key in zip(group, keys[rows].tolist(), strict=True)]
             else:
-                ids = self.together(group, keys[rows])
-            for i, result in zip(rows, ids, strict=True):
-                found[i] = result
-        return found
+                found[rows] = self.together(group, keys[rows])
+        return found.tolist()
 
 
-def _by_length(words: list[str]) -> Iterator[list[int]]:
+def _by_length(words: list[str]) -> Iterator[np.ndarray]:
     """The numbers of words of one length, at most 20,000 at a time."""
-    groups: dict[int, list[int]] = {}
-    for i, word in enumerate(words):
-        groups.setdefault(len(word), []).append(i)
-    for rows in groups.values():
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = lengths.argsort(kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         yield from (rows[i:i + 20_000] for i in range(0, len(rows), 20_000))
 
 
@@ -232,15 +234,16 @@ class Sampler:
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.ids: list[bytes] = []
+        self.ids = np.array([b""], object)  # the last one stands for words that are not kept
         self.merges, self.ends = np.zeros(0, np.uint64), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        merges = [(self.merges, np.diff(self.ends))]
+        merges, ids = [(self.merges, np.diff(self.ends))], self.ids[:-1].tolist()
         for rows in _by_length(words):
-            group = [words[i] for i in rows]
-            self.numbers.update(zip(group, range(len(self.ids), len(self.ids) + len(group)), strict=True))
-            self.ids += self.plain.together(group, 0, merges)
+            group = [words[i] for i in rows.tolist()]
+            self.numbers.update(zip(group, range(len(ids), len(ids) + len(group)), strict=True))
+            ids += self.plain.together(group, 0, merges)
+        self.ids = np.array([*ids, b""], object)
         places, numbers = map(np.concatenate, zip(*merges, strict=True))
         self.merges, self.ends = places, np.r_[0, np.cumsum(numbers)]
 
@@ -255,18 +258,16 @@ class Sampler:
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
         self.learn([word for word in set(words) - self.numbers.keys() if len(word) <= SHORT])
-        number = np.array([self.numbers.get(word, -1) for word in words], np.int64)
+        number = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
         # Long words nearly always skip a merge, so they have no plain segmentation here.
         lengths = np.where(number < 0, 0, self.ends[number + 1] - self.ends[number])
         owner = np.repeat(np.arange(len(words)), lengths)
         merge = np.arange(len(owner)) + np.repeat(self.ends[number] - np.cumsum(lengths) + lengths, lengths)
         anew = number < 0
         anew[owner[self.drawn.skipped(keys[owner], self.merges[merge])]] = True
-        found = [self.ids[n] for n in number.tolist()] if self.ids else [b""] * len(words)
-        rows = np.flatnonzero(anew)
-        for i, ids in zip(rows.tolist(), self.drawn.segment([words[i] for i in rows.tolist()], keys[rows]), strict=True):
-            found[i] = ids
-        return found
+        found, rows = self.ids[number], np.flatnonzero(anew)
+        found[rows] = self.drawn.segment([words[i] for i in rows.tolist()], keys[rows])
+        return found.tolist()
 
 
 def read_model(path: str) -> bytes:
