@@ -20,8 +20,8 @@ from .scan import global_rank
 def feed_lines(records: DataFrame, topic: str = "word-feed", with_timestamp: bool = True,
                drop_copies: bool = True) -> DataFrame:
     """One row per distinct record of ``topic``: partition, offset, line (UTF-8 text) and,
-    unless ``with_timestamp`` is off, timestamp. Works on a table or a stream; a stream has
-    to remember every record to drop copies, unless ``drop_copies`` is off."""
+    unless ``with_timestamp`` is off, timestamp. Works on a table or a stream; a stream
+    keeps state to drop copies, unless ``drop_copies`` is off."""
     extra = ["timestamp"] if with_timestamp else []
     recs = of_topic(records, topic).select("topic", "partition", "offset", "value", *extra)
     return ((distinct_records(recs) if drop_copies else recs)

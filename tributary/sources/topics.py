@@ -16,14 +16,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.offsets import first_deliveries
 from ..tables import TOPIC_SCHEMA, read_table
 
 # Records of one micro-batch of a live topic, so that a long backlog is read in steps.
 MAX_OFFSETS_PER_TRIGGER = 50_000_000
 
-RECORD_KEY = ["topic", "partition", "offset"]
-
-
 def topic_table(spark: SparkSession, root: str, table: str = "topic_records") -> DataFrame:
     """Topic records of a data folder as a bounded table."""
     return read_table(spark, root, table)
@@ -95,9 +93,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies from replays are dropped.
 
     Copies are exact, so on a table one hash aggregation over the selected columns
-    removes them (select the needed columns first). On a stream only the keys are kept
-    as state, so a replayed record is dropped in whichever later batch it arrives.
+    removes them (select the needed columns first). A stream remembers the ranges of
+    offsets it has seen, so a replayed record is dropped in whichever later batch it arrives.
     """
     if records.isStreaming:
-        return records.dropDuplicates(RECORD_KEY)
+        return first_deliveries(records)
     return records.distinct()
