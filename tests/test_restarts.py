@@ -15,7 +15,8 @@ from tributary.sources.corpus import docx_paragraphs
 from tributary.sources.jdbc import bounds_query
 from tributary.sources.topics import topic_files
 from tributary.streaming import jobs
-from tributary.streaming.files import ingest_spool, tail_to_text
+from tributary.streaming.files import tail_to_text
+from tributary.streaming.spool import ingest_spool
 from tributary.tables import TOPIC_SCHEMA
 
 
@@ -62,7 +63,7 @@ def test_spool_marks_every_file_of_any_name(spark, tmp_path):
     (spool / "a.log").write_text("1\n2\n")
     (spool / "b.txt").write_text("3\n")
     (spool / "c.log.COMPLETED").write_text("old\n")
-    args = (spark, str(spool), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    args = (spark, str(spool), str(tmp_path / "out"))
     assert ingest_spool(*args).count() == 3
     assert sorted(p.name for p in spool.iterdir()) == ["a.log.COMPLETED", "b.txt.COMPLETED", "c.log.COMPLETED"]
     assert ingest_spool(*args).count() == 3

@@ -1,74 +1,13 @@
-"""Streaming ingestion of log files: a spool folder of finished files, and growing
-files followed line by line."""
+"""Growing log files followed line by line, and the headers of their events."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import tail
 from . import runner
-
-LINES_SCHEMA = "file_path string, byte_offset bigint, body string"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _split_files(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            parts = data.split(b"\n")
-            if data.endswith(b"\n"):
-                parts = parts[:-1]
-            offset = 0
-            for raw in parts:
-                rows.append((path, offset, raw.decode("utf-8", errors="replace")))
-                offset += len(raw) + 1
-        yield pd.DataFrame(rows, columns=["file_path", "byte_offset", "body"])
-
-
-COMPLETED = ".COMPLETED"
-
-
-def _mark_completed(spark: SparkSession, ingested: DataFrame) -> None:
-    """Rename the ingested files that still have their first name."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    for row in ingested.select("path").distinct().toLocalIterator():
-        path = jvm.org.apache.hadoop.fs.Path(row.path)
-        store = path.getFileSystem(conf)
-        if store.exists(path):
-            store.rename(path, path.suffix(COMPLETED))
-
-
-def ingest_spool(spark: SparkSession, spool_dir: str, out: str, checkpoint: str, file_glob: str = "*",
-                 max_files_per_trigger: int = 100, **run_opts) -> DataFrame:
-    """Ingest each finished file dropped under ``spool_dir`` (sub-folders included) once,
-    line by line with byte offsets, then add ``COMPLETED`` to its name. Files that have
-    that ending already are left alone. A file is marked only after its batch has been
-    committed: when the next batch starts, or at the end of the run. Returns every line
-    ingested so far."""
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob)
-             .option("maxFilesPerTrigger", int(max_files_per_trigger))
-             .load(spool_dir).where(~F.col("path").endswith(COMPLETED)))
-    lines_schema = spark.createDataFrame([], LINES_SCHEMA).schema
-    files_schema = spark.createDataFrame([], "path string").schema
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            before = runner.read_if_written(spark, runner.batch_path(f"{out}/files", batch_id - 1), files_schema)
-            if before is not None:
-                _mark_completed(spark, before)
-        lines = batch.select("path", "content").mapInPandas(_split_files, schema=LINES_SCHEMA)
-        runner.write_batch(lines, f"{out}/lines", batch_id)
-        runner.write_batch(batch.select("path"), f"{out}/files", batch_id)
-
-    query = runner.run(files.select("path", "content").writeStream.foreachBatch(process), checkpoint, **run_opts)
-    if not query.isActive:
-        _mark_completed(spark, runner.read_batches(spark, f"{out}/files", files_schema))
-    return runner.read_batches(spark, f"{out}/lines", lines_schema).drop("batch_id")
+from .spool import LINES_SCHEMA
 
 
 def with_headers(headers: Column, constants: dict, path: Column | None = None, file_key: str = "file") -> Column:
