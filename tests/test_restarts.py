@@ -12,6 +12,7 @@ from tributary.functions.numbers import parse_int32_value
 from tributary.functions.records import parsed_object, typed_field
 from tributary.plans.accounts import accounts_created_on_day
 from tributary.sources.corpus import docx_paragraphs
+from tributary.sources import tail
 from tributary.sources.jdbc import bounds_query
 from tributary.sources.topics import topic_files
 from tributary.streaming import jobs
@@ -82,6 +83,39 @@ def test_rotated_log_is_not_read_again(spark, tmp_path):
     assert sorted(r.body for r in tail_to_text(*args).collect()) == ["1", "2", "3", "4"]
 
 
+def test_log_emptied_in_place_is_read_from_its_start(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    args = (spark, str(logs), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    for content in ("start\n1\n", "start\n2\n", "start\n", "start\n3\n4\n5\n"):
+        (logs / "access.log").write_text(content)  # the same file each time, with the same first line
+        lines = tail_to_text(*args)
+    assert sorted(r.body for r in lines.collect()) == ["1", "2", "3", "4", "5", "start", "start", "start"]
+
+
+def test_busy_log_holds_up_no_other(tmp_path):
+    for name, count in (("a.log", 5000), ("z.log", 3)):
+        (tmp_path / name).write_text("".join(f"line {i}\n" for i in range(count)))
+    (tmp_path / "long.log").write_text("x" * 200_000 + "\nend\nnot yet com")
+    reader = tail.TailReader({"path": str(tmp_path), "glob": "*.log", "position_file": str(tmp_path / "positions.json"), "max_bytes": "9000"})
+    start, seen = reader.initialOffset(), []
+    for batch in range(9):
+        end = reader.latestOffset()
+        found = [line for part in reader.partitions(start, end) for line in reader.read(part)]
+        if batch == 0:
+            assert {os.path.basename(path) for path, _, _ in found} == {"a.log", "long.log", "z.log"}
+        start, seen = end, seen + found
+    assert len(seen) == len(set(seen)) == 5000 + 3 + 2
+
+
+def test_ranges_of_a_log_share_no_line(tmp_path, monkeypatch):
+    monkeypatch.setattr(tail, "RANGE_BYTES", 7)
+    lines = ["", "a", "longer than one range", "éé", "", "", "123456", "end"]
+    (tmp_path / "x.log").write_text("\n".join(lines) + "\n")
+    reader = tail.TailReader({"path": str(tmp_path), "glob": "*.log", "position_file": str(tmp_path / "positions.json")})
+    assert [body for part in reader.partitions({}, reader.latestOffset()) for _, _, body in reader.read(part)] == lines
+
+
 def test_only_a_single_json_object_decodes(spark):
     texts = ['{"id":1}', ' {"id":"2"} \n', '{"id":3} trailing', '{"id":4}{"id":5}', '{"id":6},{"id":7}', '{"id":8}] []', '{"id":"9\\n"}']
     df = spark.createDataFrame([(t.encode(),) for t in texts], "v binary")

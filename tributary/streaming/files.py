@@ -24,14 +24,14 @@ def with_headers(headers: Column, constants: dict, path: Column | None = None, f
 
 
 def tail_to_text(spark: SparkSession, log_dir: str, out: str, checkpoint: str, file_glob: str = "*",
-                 max_lines: int = 1000, lines_per_file: int = 1000, **run_opts) -> DataFrame:
+                 max_bytes: int = tail.MAX_BYTES, lines_per_file: int = 1000, **run_opts) -> DataFrame:
     """Follow growing log files under ``log_dir``, writing each batch's bodies to rolling
-    text files (``<out>/text/batch_id=N``, at most ``lines_per_file`` lines per file) and
+    text files (``<out>/text/batch_id=N``) in batches of ``lines_per_file`` lines, one file each, and
     the lines with their positions to ``<out>/lines``. Restarting resumes from the
     remembered positions. Returns every line read so far."""
     tail.register(spark)
     stream = (spark.readStream.format("tail_files").option("path", log_dir).option("glob", file_glob)
-              .option("max_lines", int(max_lines))
+              .option("max_bytes", int(max_bytes))
               .option("position_file", f"{checkpoint.rstrip('/')}-positions.json").load())
 
     def process(batch: DataFrame, batch_id: int) -> None:
