@@ -64,6 +64,21 @@ def test_word_encoder_equals_the_whole_tokenizer(tokenizer):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == whole
 
 
+def test_other_tokenizers_keep_case_and_spaces(tokenizer):
+    import json
+
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_level = file.read()
+    keeps_case = json.loads(tokenizer)
+    keeps_case["normalizer"] = {"type": "NFC"}
+    texts = ["Hello World", *[t for t in TEXTS if "<|" not in t], "It's Élan. NOT lower"]
+    for definition in (byte_level, json.dumps(keeps_case)):
+        whole = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(definition).encode(texts)] == whole
+
+
 @pytest.mark.parametrize("ids", [[], [0], [1, 70_000, 2**32 - 1], list(range(500))])
 def test_blocks_unpack_to_their_ids(ids):
     assert unpack_block(pack_block(np.array(ids, np.uint32))).tolist() == ids

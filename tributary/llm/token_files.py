@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ CHUNKS = ("shard int, chunk int, before long, n_ids long, doc_ids array<long>, l
 
 
 class WordEncoder(dict):
-    """Encodes texts with a tokenizer that never joins tokens across a space or line break.
+    """Encodes texts, word by word if the tokenizer never joins tokens across a space or line break.
 
     Such a tokenizer gives a word the same ids wherever it stands, so every distinct word is
     encoded once. If it also keeps a run of Latin letters together, as ``_keeps_letters``
@@ -60,7 +61,9 @@ class WordEncoder(dict):
         self.runs: dict[str, bytes] = {}
         forms = {c: self._split(c) for c in map(chr, range(0x250)) if LETTERS.fullmatch(c)}
         self.forms = {ord(c): pieces[0] for c, pieces in forms.items() if pieces}
+        self.lowers = all(self.forms.get(ord(c)) == c.lower() for c in ascii_letters)
         self.direct = self._keeps_letters()
+        self.by_word = self._keeps_words()
 
     def _split(self, text: str) -> list[str]:
         whole = self.whole
@@ -72,6 +75,12 @@ class WordEncoder(dict):
         sample = "".join(map(chr, self.forms))
         return bool(sample) and self._split(f"{sample}.,") == [sample.translate(self.forms), *self._split(".,")]
 
+    def _keeps_words(self) -> bool:
+        """Whether probe texts have the same ids word by word: not if a space or a line break is
+        part of a token, or if the place of a word counts."""
+        probes = ["Hello World", " a  b\n\nc ", "one two, three\nfour", "x"]
+        return all(self._whole(probe) == b"".join(map(self._whole, probe.replace("\n", " ").split(" "))) for probe in probes)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -80,7 +89,7 @@ class WordEncoder(dict):
         return ids
 
     def _encode(self, word: str) -> bytes:
-        if self.direct and word.isascii() and word.isalpha():
+        if self.direct and self.lowers and word.isascii() and word.isalpha():
             form, marks = word.lower(), ""
         elif self.direct and (run := LETTERS_AND_MARKS.fullmatch(word)):
             form, marks = run[1].translate(self.forms), run[2]
@@ -94,6 +103,9 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
+        if not self.by_word:
+            found = self.whole.encode_batch_fast(texts, add_special_tokens=False)
+            return [np.array(text.ids, "<u4").tobytes() for text in found]
         if len(self) > KNOWN_WORDS:
             self.clear()
             self.runs.clear()
