@@ -11,7 +11,7 @@ from tributary.llm.components import connected_components
 from tributary.llm.fingerprints import fingerprint_texts, likeness
 from tributary.llm.languages import learn_languages, predict_language
 from tributary.llm.personal_data import find_spans, mask_spans
-from tributary.llm.url_rules import judge_pages, resolved_url
+from tributary.llm.url_rules import canonical_address, declared_links, judge_pages, resolved_url
 
 
 def test_languages_are_told_apart(spark, mid_root):
@@ -42,6 +42,28 @@ def test_personal_data_is_confirmed_and_masked():
     assert find_spans("1" * 200_000 + "a" * 200_000 + "@") == []  # takes linear time
 
 
+def test_context_words_are_whole_words():
+    number = "123-45-6789"  # made up for the test
+    assert not find_spans(f"className {number}") and not find_spans("x" * 45 + f"ssn {number}")
+    assert [span[0] for span in find_spans(f"their SSNs: {number}")] == ["ssn"]
+
+
+def test_white_space_around_a_text_is_no_word(spark):
+    df = spark.createDataFrame([(1, "a b c d", " a b c d\n"), (2, "", " ")], "id long, a string, b string")
+    assert all(r.a == r.b for r in fingerprint_texts(df, "id", ["a", "b"]).collect())
+
+
+def test_links_are_read_as_a_browser_reads_them(spark):
+    pages = [("""<link rel="canonical" href="https://b.org/o'neill/page">""", "https://b.org/o'neill/page"),
+             ("<link href='/list?a=1&amp;b=2' rel=canonical>", "https://a.org/list?a=1&b=2"),
+             ("<!-- <link rel=canonical href=/old> --><link rel=canonical href=/new>", "https://a.org/new"),
+             ("<meta http-equiv=refresh content='0; url=/next'>", "https://a.org/next"), ("<!-- open <p>", None)]
+    df = spark.createDataFrame([(f"https://a.org/{i}", html) for i, (html, _) in enumerate(pages)], "url string, html string")
+    assert {r.url: r.target for r in declared_links(df).collect()} == {f"https://a.org/{i}": t for i, (_, t) in enumerate(pages) if t}
+    other = spark.createDataFrame([("a.org/list?source=spam",), ("a.org/list?source=books",)], "a string")
+    assert other.select(canonical_address(F.col("a"))).distinct().count() == 2
+
+
 def test_account_numbers_end_where_their_country_says():
     # Published example numbers in made-up surroundings.
     spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68539007547034"

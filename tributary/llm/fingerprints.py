@@ -55,7 +55,7 @@ def fingerprint_texts(docs: DataFrame, key: str, texts: list[str], size: int = S
     versions = F.array(*[F.struct(F.lit(i).alias("i"), F.coalesce(F.col(text), F.lit("")).alias("t"))
                          for i, text in enumerate(texts)])
     words = (docs.select(F.col(key).alias("key"), F.explode(versions).alias("v"))
-             .select("key", F.col("v.i").alias("i"), F.explode(F.split("v.t", r"[ \t-\r]+")).alias("word")))
+             .select("key", F.col("v.i").alias("i"), F.explode(F.split(F.btrim("v.t", F.lit(" \t\n\x0b\f\r")), r"[ \t-\r]+")).alias("word")))
     counts = words.groupBy("key", F.xxhash64("word").alias("word")).agg(
         *[F.sum(F.when(F.col("i") == i, 1.0)).alias(f"n{i}") for i in range(len(texts))])
     logs = counts.select("key", "word", *[F.log(f"n{i}").alias(f"n{i}") for i in range(len(texts))])

@@ -52,13 +52,16 @@ _OTHER_IBAN = _iban_pattern("2,7", "(?: ?[A-Z0-9]{1,3})?")  # country codes that
 # within CONTEXT_CHARS before it or half as many after it.
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
 _CONTEXT = {
-    "email": ("mail", "contact", "write"),
+    "email": ("mail", "email", "contact", "write"),
     "ip": ("ip", "address", "host", "server", "login"),
     "card": ("card", "visa", "mastercard", "amex", "credit", "carte", "karte", "tarjeta"),
-    "phone": ("phone", "call", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "phone": ("phone", "telephone", "call", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "ssn": ("ssn", "social security", "tax id"),
 }
+# Context words count as whole words, also with an s at their end.
+_CONTEXT_WORDS = {kind: re.compile(rf"(?<!\w)(?:{'|'.join(words)})s?(?!\w)", re.IGNORECASE) for kind, words in _CONTEXT.items()}
+_LONGEST = max(len(word) for words in _CONTEXT.values() for word in words) + 2
 CONTEXT_CHARS = 48
 CONTEXT_GAIN = 0.3
 
@@ -128,8 +131,12 @@ _CHECKED = {
 
 
 def _score(text: str, kind: str, start: int, end: int) -> float:
-    near = (text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS // 2]).lower()
-    return min(1.0, _SCORES[kind] + CONTEXT_GAIN * any(word in near for word in _CONTEXT[kind]))
+    words, after = _CONTEXT_WORDS[kind], end + CONTEXT_CHARS // 2
+    near = words.search(text, max(0, start - CONTEXT_CHARS), start)
+    if not near:
+        near = words.search(text, end, after + _LONGEST)
+        near = near if near and near.start() < after else None
+    return min(1.0, _SCORES[kind] + CONTEXT_GAIN * bool(near))
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:

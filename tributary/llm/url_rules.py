@@ -23,9 +23,11 @@ from tributary.session import checkpointed
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 # Query parameters that say where a visitor came from, not which page is meant.
-_TRACKING = r"(?<=[?&])(utm_[a-z]+|ref|source|fbclid|gclid)=[^&]*&?"
-_CANONICAL = (r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""")
-_REFRESH = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""")
+_TRACKING = r"(?<=[?&])(utm_[a-z]+|fbclid|gclid)=[^&]*&?"
+# The value of an attribute: in double quotes, in single quotes, or up to a space.
+_VALUE = r"""(?:"([^">]*)"|'([^'>]*)'|([^"'\s>]+))"""
+_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*""" + _VALUE
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*(?:['"]([^"'>]*)|()([^"'\s>]+))"""
 
 
 def url_host(url: Column) -> Column:
@@ -75,7 +77,13 @@ def resolved_url(base: Column, link: Column) -> Column:
 
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``url`` of each page and ``target``: its canonical link and its immediate redirect."""
-    links = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    shown = F.when(F.contains(F.col(html), F.lit("<!--")), F.regexp_replace(html, r"(?s)<!--.*?-->", "")).otherwise(F.col(html))
+
+    def link(pattern: str) -> Column:
+        value = F.concat(*[F.regexp_extract(shown, pattern, group) for group in (1, 2, 3)])
+        return F.trim(F.regexp_replace(value, "(?i)&amp;|&#38;|&#x26;", "&"))
+
+    links = F.array(link(_CANONICAL), link(_REFRESH))
     found = pages.select(F.col(url).alias("url"), F.explode(links).alias("link")).where("link <> ''")
     return found.select("url", resolved_url(F.col("url"), F.col("link")).alias("target")).where(url_host(F.col("target")) != "")
 
