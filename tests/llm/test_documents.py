@@ -1,11 +1,16 @@
 """Languages, personal data, fingerprints, URL rules, chat formatting and components."""
 
 import random
+import re
 from collections import Counter
 from urllib.parse import urljoin
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tributary.llm import languages
 from tributary.llm.chat import PARTS, format_conversations, loss_texts, read_turns
 from tributary.llm.components import connected_components
 from tributary.llm.fingerprints import fingerprint_texts, likeness
@@ -21,6 +26,20 @@ def test_languages_are_told_apart(spark, mid_root):
     assert held.select(F.avg((F.col("p.lang") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def plain_runs(text):
+    letters = re.sub(r"\s+", " ", "".join(c if c.isalpha() else " " for c in f" {text.lower()} "))
+    return Counter(letters[i:i + 3] for i in range(len(letters) - 2))
+
+
+@given(st.text("ab É漢1. ", max_size=60), st.integers(3, 50))
+def test_runs_of_long_texts_are_counted_in_pieces(text, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(languages, "GROUP_CHARS", size)
+        _, runs, counts = languages.text_runs([text])
+    names = ["".join(map(chr, (run >> 42, run >> 21 & 0x1FFFFF, run & 0x1FFFFF))) for run in runs.tolist()]
+    assert dict(zip(names, counts.tolist(), strict=True)) == plain_runs(text)
+
+
 def test_texts_without_letters_have_no_language(spark):
     rows = spark.createDataFrame([("the cat sat", "en"), ("le chat est", "fr"), (None, "en"), ("", None), ("12 !?", "fr")], "text string, lang string")
     for known in (learn_languages(rows), learn_languages(rows.limit(0))):

@@ -65,7 +65,8 @@ def root(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name, gone", [("language", [None, 8, 9, 10]), ("near duplicates", [BIG]), ("benchmark passages", [11]),
+# Text 11 shares hardly a run of letters with the few labelled texts here, so its language is not among theirs.
+@pytest.mark.parametrize("name, gone", [("language", [None, 8, 9, 10, 11]), ("near duplicates", [BIG]), ("benchmark passages", [11]),
                                         ("personal data", []), ("piece ids", [])])
 def test_stages_take_odd_rows_and_extra_columns(spark, documents, root, name, gone):
     stage = dict(corpus_pipeline.STAGES)[name]
@@ -91,7 +92,7 @@ def test_language_stage_drops_what_is_like_no_labelled_language(spark, mid_root,
     docs = spark.read.parquet(f"{mid_root}/documents.parquet").select("doc_id", "text", F.expr("if(doc_id % 2 = 0, lang, null)").alias("lang"))
     # Made up for this test: Greek, Chinese, and letters without sense.
     strange = ["Η γλώσσα είναι ένα σύστημα επικοινωνίας των ανθρώπων με λέξεις", "语言是人类最重要的交际工具也是思维的工具" * 3,
-               "xkqzj wvbnq zzxqk pqwxz jjqvk wqxzv kkzqj vxwqp zqkxj qqvwz"]
+               "xkqzj wvbnq zzxqk pqwxz jjqvk wqxzv kkzqj vxwqp zqkxj qqvwz", "Η γλώσσα είναι", "语言是人类", "Язык"]
     added = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(strange)], "doc_id long, text string, lang string")
     kept = dict(corpus_pipeline.STAGES)["language"](spark, docs.union(added), root).select("doc_id")
     assert kept.where("doc_id < 0").count() == 0
