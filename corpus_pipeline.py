@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.contamination import find_contamination, is_contaminated
-from tributary.llm.languages import UNKNOWN, learn_languages, predict_language
+from tributary.llm.languages import UNKNOWN, chance_score, learn_languages, predict_language
 from tributary.llm.near_duplicates import near_duplicates
 from tributary.llm.personal_data import without_personal_data
 from tributary.llm.pieces import encode_pieces, read_model
@@ -14,24 +14,17 @@ from tributary.llm.queries import tokenizer_file
 from tributary.session import run_folder
 from tributary.tables import read_table
 
-# Texts in the language of a prototype score more than this once they have enough letters:
-# of 4,935 held-out ones with 40 letters or more, all but one of repeated insults scored 0.17
-# or more, while letter junk and other scripts stay below 0.11 in 99 of 100 cases. Shorter
-# texts can score as low as those in any language, so they are not judged.
-MIN_LANGUAGE_SCORE = 0.12
-JUDGED_LETTERS = 40
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any letter, whose language nobody can tell, and those that are
-    like no labelled language. Without labelled documents, every text with a letter stays."""
+    no more like a labelled language than chance makes them, whatever their length. Without
+    labelled documents, every text with a letter stays."""
     prototypes = learn_languages(docs, even=True)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(F.col("text"), prototypes)
-    short = ~F.col("text").rlike(rf"\A(?:\P{{L}}*+\p{{L}}){{{JUDGED_LETTERS}}}")
-    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"), short.alias("short"))
-    return judged.where((F.col("found.lang") != UNKNOWN) & (F.col("short") | (F.col("found.score") >= MIN_LANGUAGE_SCORE))).select("doc.*")
+    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    return judged.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= chance_score())).select("doc.*")
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
