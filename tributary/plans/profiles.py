@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.attribute_index import add_to_index, matching_ids
 from ..operators.features import (assemble, binarize, bucket_index, frequency_index,
                                   one_hot_drop_last, register_aggregates)
 from ..session import checkpointed, run_folder
@@ -267,36 +268,18 @@ DEFAULT_LOOKUP = [("age", "35"), ("degree", "2"), ("gender", "1")]
 LOOKUP_COLUMNS = ["id", "label", "name", "age", "gender", "degree", "declare", "day_of_week", "day_of_month"]
 
 
-def build_attribute_index(profiles: DataFrame, path: str, columns=LOOKUP_COLUMNS) -> DataFrame:
-    """Write the index (column, value as text, id), partitioned by column, and read it back."""
-    index = (profiles.select("id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]))
-        .alias("e"))
-        .select("e.column", "e.value", "id")
-        .where(F.col("value").isNotNull()))
-    index.write.mode("overwrite").partitionBy("column").parquet(path)
-    return profiles.sparkSession.read.parquet(path)
-
-
 def lookup_by_attributes(profiles: DataFrame, index: DataFrame, conditions) -> DataFrame:
     """Profiles meeting every (column, value-as-text) condition, found through the index."""
-    conds = list(dict.fromkeys(conditions))
-    if unknown := {column for column, _ in conds} - set(profiles.columns):
+    if unknown := {column for column, _ in conditions} - set(profiles.columns):
         raise ValueError(f"no such profile columns: {sorted(unknown)}")
-    match = None
-    for c, v in conds:
-        term = (F.col("column") == c) & (F.col("value") == v)
-        match = term if match is None else match | term
-    hits = (index.where(match).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") == len(conds)).select("id"))
-    return profiles.join(hits, "id", "left_semi")
+    return profiles.join(matching_ids(index, conditions), "id", "left_semi")
 
 
 def profile_attribute_lookup(spark: SparkSession, root: str, conditions=None) -> DataFrame:
     """Profiles matching equality conditions on several attributes, answered through a
-    stored attribute index."""
+    stored bitmap index from (column, value) to ids."""
     p = distinct_profiles(spark, root)
-    index = build_attribute_index(p, run_folder(spark, "attribute-index"))
+    index = add_to_index(p, run_folder(spark, "attribute-index"), LOOKUP_COLUMNS)
     return lookup_by_attributes(p, index, conditions or DEFAULT_LOOKUP)
 
 
