@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -95,7 +96,7 @@ def text_spans(text: str, hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _scanner(items, size: int):
-    """A vectorised function that adds the hits of one block of items to those found so far."""
+    """A vectorised function that adds the hits of some items to those found before."""
 
     def scan(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         numbers, automaton = build_automaton(items.value, size)
@@ -124,22 +125,31 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     items found (sorted as strings) and the hit spans of the original text.
 
     Documents are read in place, without a shuffle. The items reach the driver one block at
-    a time, each of a checked size; a benchmark larger than one block is scanned in as many
-    passes as it has blocks.
+    a time, each of a checked size. A benchmark larger than one block is looked for in as many
+    passes as it has blocks; each writes only the hits, under a digest of the text they are in.
     """
     spark = docs.sparkSession
     pairs = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     total = pairs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-total // block_chars))
-    result = docs.withColumn(out, F.lit(None).cast(FOUND))
+
+    def scanned(part: list[tuple], hits: Column, ids: Column) -> Column:
+        scan = F.pandas_udf(_scanner(spark.sparkContext.broadcast(part), size), FOUND)
+        return scan.asNondeterministic()(F.col(text), hits, ids)
+
+    nothing = F.lit(None).cast(FOUND)
+    if blocks == 1:
+        return docs.withColumn(out, scanned([tuple(row) for row in pairs.collect()], nothing["hits"], nothing["items"]))
+    digest, hits = F.sha2(F.col(text), 256), []
     for block in range(blocks):
-        part = pairs.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block) if blocks > 1 else pairs
-        shared = spark.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        scan = F.pandas_udf(_scanner(shared, size), FOUND).asNondeterministic()
-        result = result.withColumn(out, scan(F.col(text), F.col(out)["hits"], F.col(out)["items"]))
-        if blocks > 1:
-            result = checkpointed(result)
-    return result
+        part = pairs.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
+        found = docs.select(digest.alias("digest"), scanned([tuple(row) for row in part], nothing["hits"], nothing["items"]).alias("found"))
+        hits.append(checkpointed(found.where(F.size("found.hits") > 0).select("digest", "found.hits", "found.items").dropDuplicates(["digest"])))
+    joined = reduce(DataFrame.union, hits).groupBy("digest").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text), digest.alias("digest")).join(joined, "digest", "left")
+    kept = [F.col("doc").getField(name).alias(name) for name in docs.columns if name != out]
+    return rows.select("doc", scanned([], F.col("hits"), F.col("items")).alias("found")).select(*kept, F.col("found").alias(out))
 
 
 def hit_words(found: Column) -> Column:
