@@ -13,6 +13,7 @@ ORACLES = [
     (lp.replicate_logs, lp.REPLICATE_LOGS_SQL),
     (lp.logs_to_time_buckets, lp.LOGS_TO_TIME_BUCKETS_SQL),
     (lp.archive_log_events, lp.ARCHIVE_LOG_EVENTS_SQL),
+    (lp.error_digest, lp.ERROR_DIGEST_SQL),
 ]
 
 
@@ -52,3 +53,8 @@ def test_bucket_files_hold_bodies(spark, small_root, tmp_path):
     assert lines == got.count()
     assert all(p.endswith("/00") for p in got.toPandas().bucket_path)
     assert any(d.startswith("day=") for d in os.listdir(out))
+
+
+@pytest.mark.parametrize("block_bits", [0, 8])
+def test_stack_lines_are_found_across_blocks(spark, odd_root, block_bits):
+    assert_same(lp.error_digest(spark, odd_root, block_bits), duck(lp.ERROR_DIGEST_SQL, odd_root))

@@ -183,3 +183,51 @@ SELECT date_trunc('hour', t)::TIMESTAMP AT TIME ZONE 'UTC' AS hour,
        count(*) FILTER (r.status LIKE '5%') AS server_errors, quantile_disc(r.ms::BIGINT, 0.95) AS p95_ms
 FROM a WHERE t IS NOT NULL AND r.target <> '' GROUP BY ALL
 """
+
+
+ERROR_LINE = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) ERROR (.*)\z"
+
+
+def following_lines(lines: DataFrame, block_bits: int = 20) -> DataFrame:
+    """``lines`` with ``next``, the body of the next line of the same file.
+
+    A file is ordered in blocks of 2 to the power of ``block_bits`` bytes, so no task sorts a
+    whole large file; only the first line of each block is passed on to the block before."""
+    placed = lines.withColumn("block", F.shiftright("byte_offset", block_bits))
+    heads = placed.groupBy("file_path", "block").agg(F.min(F.struct("byte_offset", "body")).alias("head"))
+    after = heads.select(F.col("file_path").alias("file"), F.col("block").alias("before"),
+                         F.lead("head.body").over(Window.partitionBy("file_path").orderBy("block")).alias("after"))
+    within = Window.partitionBy("file_path", "block").orderBy("byte_offset", "body")
+    found = placed.withColumn("inner", F.lead(F.struct("body")).over(within))
+    joined = found.join(after, F.col("file_path").eqNullSafe(F.col("file")) & F.col("block").eqNullSafe(F.col("before")), "left")
+    return joined.select(*lines.columns, F.coalesce("inner", F.struct(F.col("after").alias("body")))["body"].alias("next"))
+
+
+def error_digest(spark: SparkSession, root: str, block_bits: int = 20) -> DataFrame:
+    """Every distinct fault in the log files: its text, the first stack line under it, how often
+    and in how many files it occurs, and when first and last. Numbers read 'N', so that faults
+    that differ only in ids, durations or line numbers count as one."""
+    lines = read_table(spark, root, "log_events").select("file_path", "byte_offset", "body").distinct()
+    time = F.try_to_timestamp(F.concat(F.regexp_extract("body", ERROR_LINE, 1), F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss,SSSXXX"))
+    place = F.when(F.col("next").startswith("\t"), F.regexp_replace(F.expr("substring(next, 2)"), "[0-9]+", "N"))
+    errors = following_lines(lines, block_bits).where(F.col("body").rlike(ERROR_LINE)).select(
+        "file_path", F.regexp_replace(F.regexp_extract("body", ERROR_LINE, 2), "[0-9]+", "N").alias("fault"),
+        place.alias("place"), time.alias("time")).where("time is not null")
+    by_file = errors.groupBy("fault", "place", "file_path").agg(
+        F.count("*").alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
+    return by_file.groupBy("fault", "place").agg(
+        F.sum("n").alias("errors"), F.count("file_path").alias("files"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+
+
+ERROR_DIGEST_SQL = r"""
+WITH l AS (SELECT DISTINCT file_path, byte_offset, body FROM log_events),
+n AS (SELECT *, lead(body) OVER (PARTITION BY file_path ORDER BY byte_offset NULLS FIRST, body NULLS FIRST) AS following FROM l),
+e AS (SELECT file_path, try_strptime(substr(body, 1, 23), '%Y-%m-%d %H:%M:%S,%g') AS t,
+             regexp_replace(substr(body, 31), '[0-9]+', 'N', 'g') AS fault,
+             CASE WHEN starts_with(following, chr(9)) THEN regexp_replace(substr(following, 2), '[0-9]+', 'N', 'g') END AS place
+      FROM n WHERE regexp_matches(body, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} ERROR '))
+SELECT fault, place, count(*) AS errors, count(DISTINCT file_path) AS files,
+       min(t)::TIMESTAMP AT TIME ZONE 'UTC' AS first_seen, max(t)::TIMESTAMP AT TIME ZONE 'UTC' AS last_seen
+FROM e WHERE t IS NOT NULL GROUP BY ALL
+"""
