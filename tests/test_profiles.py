@@ -97,3 +97,9 @@ def test_long_mean_registered(spark):
     assert got[1] == 3.5 and got[2] is None
     with pytest.raises(ValueError):
         register_aggregates(spark, "", "x")
+
+
+def test_joined_features_are_never_sent_whole_to_all_tasks(spark, small_root, capsys):
+    pr.join_profile_features(spark, small_root).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan

@@ -252,14 +252,16 @@ def join_profile_features(spark: SparkSession, root: str) -> DataFrame:
 
     The profiles are read and deduplicated once and written to the checkpoint folder;
     the three tables are narrow projections of that copy, so only they are shuffled
-    for the joins."""
+    for the joins. All three have a row for every profile, so none is ever sent whole to
+    all tasks, however small its files are."""
     p = (distinct_profiles(spark, root).where(F.col("id").isNotNull())
          .select("id", "declare", "gender", "degree", "age"))
     p = checkpointed(p)
     text = p.select("id", "declare")
     category = p.select("id", "gender", "degree")
     number = p.select("id", "age")
-    return text.join(category, "id").join(number, "id").select("id", "declare", "gender", "degree", "age")
+    return (text.join(category.hint("merge"), "id").join(number.hint("merge"), "id")
+            .select("id", "declare", "gender", "degree", "age"))
 
 
 JOIN_PROFILE_FEATURES_SQL = DISTINCT_PROFILES_SQL + "SELECT id, declare, gender, degree, age FROM p WHERE id IS NOT NULL"
