@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
-from tributary.operators.words import count_vectorize
+from tributary.operators.words import count_vectorize, tf_idf
 from tributary.plans import feed
 
 ORACLES = [
@@ -47,7 +47,7 @@ def test_hashing_tf_sums_to_token_count(spark, small_root):
     assert joined.count() == 0
 
 
-@pytest.mark.parametrize("vectorize", [count_vectorize])
+@pytest.mark.parametrize("vectorize", [count_vectorize, tf_idf])
 def test_a_common_term_is_not_gathered_in_one_task(spark, vectorize):
     docs = spark.range(12_000).select("id", F.array(F.lit("the"), F.concat(F.lit("w"), F.col("id"))).alias("tokens"))
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
