@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm.alignment import ByteTokenizer, PieceTokenizer, align_tokens, shared_cuts, with_link_counts
+from tributary.llm import alignment
+from tributary.llm.alignment import Aligner, ByteTokenizer, PieceTokenizer, align_tokens, shared_cuts, with_link_counts
 from tributary.llm.queries import aligned_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -71,6 +72,24 @@ def test_cuts_are_the_shared_ends():
         assert a[cuts_a - 1].tolist() == b[cuts_b - 1].tolist() == shared.tolist()
 
 
+def test_words_that_come_again_outlast_rare_ones(files, monkeypatch):
+    tokenizers = ByteTokenizer(files[0]), PieceTokenizer(files[1])
+    texts = [f"common words {i} and rare{i} common words é" for i in range(200)]
+    expected = Aligner(*tokenizers).align(texts)
+    monkeypatch.setattr(alignment, "KNOWN_WORDS", 40)
+    small, encoded = Aligner(*tokenizers), Counter()
+    monkeypatch.setattr(small, "_align", lambda parts: encoded.update(parts) or Aligner._align(small, parts))
+    for start in range(0, len(texts), 10):
+        found, part = small.align(texts[start:start + 10]), expected.iloc[start:start + 10]
+        assert found.astype(str).values.tolist() == part.astype(str).values.tolist()
+        assert len(small.numbers) <= 40 + 20
+    assert [encoded[part] for part in (" common", " words", " and", " é")] == [1] * 4
+    small.align([f"only{i}" for i in range(100)])
+    monkeypatch.setattr(alignment, "KNOWN_CHARS", 10)  # even the words that stay are too many
+    small.align(["common"])
+    assert list(small.numbers) == [" common"]
+
+
 def test_alignment_of_odd_texts(spark, files):
     df = spark.createDataFrame([(i % 5, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, pair string")
     aligned = df.withColumn("t", align_tokens(spark, F.col("text"), *files)).select("*", "t.*").drop("t")

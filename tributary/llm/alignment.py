@@ -31,8 +31,8 @@ from tributary.session import run_folder
 
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-# Distinct words and characters kept by one task; beyond them the memory starts anew.
-KNOWN_WORDS = 500_000
+# Distinct words and characters kept by one task; beyond them only words that came again stay.
+KNOWN_WORDS = 150_000
 KNOWN_CHARS = 20_000_000
 # Characters of text whose documents are aligned together, and words encoded in one call.
 GROUP_CHARS = 1_000_000
@@ -130,6 +130,24 @@ class Aligner:
         # One row per part: tokens of both sides, groups, and whether the tokens spell it.
         self.counts = np.zeros((0, 4), np.int64)
         self.links, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep the parts that were met more than once since the last time, or none if even these
+        are too many."""
+        often = self.uses > 1
+        kept = np.flatnonzero(often).tolist()
+        parts, groups = list(self.numbers), self.groups
+        parts = [parts[i] for i in kept]
+        chars = sum(map(len, parts))
+        if len(parts) > KNOWN_WORDS // 2 or chars > KNOWN_CHARS // 2:
+            self.forget()
+            return
+        sizes = np.diff(self.ends)
+        self.numbers, self.chars = dict(zip(parts, range(len(parts)), strict=True)), chars
+        self.groups, self.counts = [groups[i] for i in kept], self.counts[often]
+        self.links, self.ends = self.links[np.repeat(often, sizes)], np.r_[0, np.cumsum(sizes[often])]
+        self.uses = np.zeros(len(parts), np.int64)
 
     def parts(self, text: str | None) -> list[str]:
         """The parts of a text that can be aligned on their own."""
@@ -151,6 +169,7 @@ class Aligner:
         # Tokens of one side and the other, less one for every group, are the links.
         sizes = self.counts[:, 0] + self.counts[:, 1] - self.counts[:, 2]
         self.ends = np.r_[0, np.cumsum(sizes)]
+        self.uses = np.r_[self.uses, np.zeros(len(parts), np.int64)]
 
     def _spelled(self, parts: list[str], tokens_a: list[list[int]], tokens_b: list[list[int]]) -> np.ndarray:
         """Whether the tokens of both sides spell each part."""
@@ -192,11 +211,12 @@ class Aligner:
     def align(self, texts: list[str | None]) -> pd.DataFrame:
         """One row per text, with the columns of ``ALIGNED``."""
         if len(self.numbers) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
-            self.forget()
+            self.forget_rare()
         split = [self.parts(text) for text in texts]
         self.learn(list({part for parts in split for part in parts if part not in self.numbers}))
         lengths = np.array([len(parts) for parts in split], np.int64)
         number = np.fromiter((self.numbers[part] for parts in split for part in parts), np.int64, lengths.sum())
+        self.uses += np.bincount(number, minlength=len(self.uses))
         numbers, owner = number.tolist(), np.repeat(np.arange(len(texts)), lengths)
         spelled = np.bincount(owner, 1 - self.counts[number, 3], len(texts)) == 0
         totals = [np.bincount(owner, self.counts[number, i], len(texts)).astype(np.int64) * spelled for i in range(3)]
