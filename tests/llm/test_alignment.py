@@ -90,6 +90,28 @@ def test_words_that_come_again_outlast_rare_ones(files, monkeypatch):
     assert list(small.numbers) == [" common"]
 
 
+def test_words_are_encoded_in_runs(files, monkeypatch):
+    aligner, encoded = Aligner(ByteTokenizer(files[0]), PieceTokenizer(files[1])), []
+    encode = aligner.a.encode
+    monkeypatch.setattr(aligner.a, "encode", lambda texts: encoded.extend(texts) or encode(texts))
+    found = aligner.align([" ".join(f"word{i}" for i in range(1000)) + " "])
+    assert found["n_a"][0] == len(encode(["".join(f" word{i}" for i in range(1000)) + " "])[0])
+    assert len(encoded) < 50
+
+
+def test_a_worker_loads_the_tokenizers_once(spark, files, tmp_path, monkeypatch):
+    class Noted(ByteTokenizer):
+        def __init__(self, definition):
+            super().__init__(definition)
+            (tmp_path / os.urandom(8).hex()).write_text(str(os.getpid()))
+
+    monkeypatch.setattr(alignment, "ByteTokenizer", Noted)
+    rows = spark.range(0, 24, numPartitions=24).select(align_tokens(spark, F.concat(F.lit("word "), "id"), *files).alias("t"))
+    assert rows.where("t.n_a > 0").count() == 24
+    loads = [file.read_text() for file in tmp_path.iterdir()]
+    assert loads and len(loads) == len(set(loads))
+
+
 def test_alignment_of_odd_texts(spark, files):
     df = spark.createDataFrame([(i % 5, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, pair string")
     aligned = df.withColumn("t", align_tokens(spark, F.col("text"), *files)).select("*", "t.*").drop("t")

@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 from tributary.session import run_folder
 
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACES = [chr(i) for i in range(0x3001) if chr(i).isspace() and chr(i) not in " \n"]
 # Distinct words and characters kept by one task; beyond them only words that came again stay.
 KNOWN_WORDS = 150_000
 KNOWN_CHARS = 20_000_000
 # Characters of text whose documents are aligned together, and words encoded in one call.
 GROUP_CHARS = 1_000_000
 ENCODED_WORDS = 10_000
+# Words that are encoded as one text.
+JOINED_WORDS = 100
 
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
 
@@ -117,6 +119,7 @@ class Aligner:
 
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
         self.a, self.b = a, b
+        self.keeps_words = a.keeps_words and b.keeps_words
         self.sizes_a, self.sizes_b = (np.array([len(token) for token in side.bytes]) for side in (a, b))
         # Every id as text, inside a group and at the end of its side of the group.
         self.names_a, self.names_b = (np.array([[f"{i}," for i in range(len(side.bytes))], [f"{i}{end}" for i in range(len(side.bytes))]], object)
@@ -153,9 +156,12 @@ class Aligner:
         """The parts of a text that can be aligned on their own."""
         if not text:
             return []
-        if self.a.keeps_words and self.b.keeps_words and not OTHER_SPACE.search(text):
-            return WORD.findall(" " + text)
-        return [" " + text]
+        text = " " + text
+        if not self.keeps_words or any(space in text for space in OTHER_SPACES):
+            return [text]
+        if any(pair in text for pair in ("  ", " \n", "\n ", "\n\n", "\0")):
+            return WORD.findall(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]  # the same, found faster
 
     def learn(self, parts: list[str]) -> None:
         counts, links = [self.counts], [self.links]
@@ -171,28 +177,39 @@ class Aligner:
         self.ends = np.r_[0, np.cumsum(sizes)]
         self.uses = np.r_[self.uses, np.zeros(len(parts), np.int64)]
 
-    def _spelled(self, parts: list[str], tokens_a: list[list[int]], tokens_b: list[list[int]]) -> np.ndarray:
-        """Whether the tokens of both sides spell each part."""
-        raw = [part.encode() for part in parts]
-        ends = np.cumsum([len(part) for part in raw])
-        for side, tokens in ((self.a.bytes, tokens_a), (self.b.bytes, tokens_b)):
-            spelled = [b"".join([side[t] for t in ids]) for ids in tokens]
-            if b"".join(spelled) != b"".join(raw) or (np.cumsum([len(part) for part in spelled]) != ends).any():
-                break
-        else:
-            return np.ones(len(parts), bool)
-        return np.array([b"".join([self.a.bytes[t] for t in x]) == part == b"".join([self.b.bytes[t] for t in y])
-                         for part, x, y in zip(raw, tokens_a, tokens_b, strict=True)])
+    def _encoded(self, parts: list[str]) -> list[np.ndarray] | None:
+        """The ids of each side, part after part, and their number in every part; None if some part
+        is not spelled. Words are encoded as runs of text, since what follows changes no word."""
+        cuts = {*range(0, len(parts), JOINED_WORDS if self.keeps_words else 1), len(parts)}
+        cuts.update(i for i, part in enumerate(parts, 1) if part[-1].isspace())
+        texts = ["".join(parts[i:j]) for i, j in pairwise(sorted(cuts))]
+        raw, ends = "".join(texts).encode(), np.cumsum([len(part.encode()) for part in parts])
+        found = []
+        for side, sizes in ((self.a, self.sizes_a), (self.b, self.sizes_b)):
+            ids = list(chain.from_iterable(side.encode(texts)))
+            if b"".join(map(side.bytes.__getitem__, ids)) != raw:
+                return None
+            ids = np.array(ids, np.int64)
+            token_ends = np.r_[0, np.cumsum(sizes[ids])]
+            counts = np.searchsorted(token_ends, ends)
+            if (token_ends[counts] != ends).any():
+                return None
+            found += ids, np.diff(counts, prepend=0)
+        return found
+
+    def _spelled(self, parts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The same with no ids for parts that are not spelled, and which parts are."""
+        found = self._encoded(parts)
+        if found is not None or len(parts) == 1:
+            return found or [np.zeros(0, np.int64), np.zeros(1, np.int64)] * 2, np.full(len(parts), found is not None)
+        half = len(parts) // 2
+        (left, spelled), (right, others) = self._spelled(parts[:half]), self._spelled(parts[half:])
+        return [np.concatenate(both) for both in zip(left, right, strict=True)], np.r_[spelled, others]
 
     def _align(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Keep the groups of each part, and return its counts and links."""
-        tokens_a, tokens_b = self.a.encode(parts), self.b.encode(parts)
-        spelled = self._spelled(parts, tokens_a, tokens_b)
-        for i in np.flatnonzero(~spelled).tolist():
-            tokens_a[i], tokens_b[i] = [], []
+        (ids_a, n_a, ids_b, n_b), spelled = self._spelled(parts)
         # The parts are aligned as one text: the end of each is an end of both sides.
-        n_a, n_b = (np.array([len(t) for t in tokens], np.int64) for tokens in (tokens_a, tokens_b))
-        ids_a, ids_b = (np.fromiter(chain.from_iterable(tokens), np.int64) for tokens in (tokens_a, tokens_b))
         ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
         cuts_a, cuts_b = shared_cuts(ends_a, ends_b)
         group_a, group_b = np.searchsorted(cuts_a, np.arange(len(ids_a)), "right"), np.searchsorted(cuts_b, np.arange(len(ids_b)), "right")
@@ -213,9 +230,9 @@ class Aligner:
         if len(self.numbers) > KNOWN_WORDS or self.chars > KNOWN_CHARS:
             self.forget_rare()
         split = [self.parts(text) for text in texts]
-        self.learn(list({part for parts in split for part in parts if part not in self.numbers}))
+        self.learn(list(set(chain.from_iterable(split)) - self.numbers.keys()))
         lengths = np.array([len(parts) for parts in split], np.int64)
-        number = np.fromiter((self.numbers[part] for parts in split for part in parts), np.int64, lengths.sum())
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum())
         self.uses += np.bincount(number, minlength=len(self.uses))
         numbers, owner = number.tolist(), np.repeat(np.arange(len(texts)), lengths)
         spelled = np.bincount(owner, 1 - self.counts[number, 3], len(texts)) == 0
@@ -245,11 +262,15 @@ def align_tokens(spark: SparkSession, text: Column, byte_tokenizer: str, piece_m
     """The alignment of a text column, as a struct: tokens of the byte-level tokenizer (``n_a``)
     and of the piece model (``n_b``), their groups as ``a1,a2|b1;a3|b2,b3``, and the distinct
     linked id pairs (the first id times 2^32 plus the second) with the times each occurs."""
-    shared = spark.sparkContext.broadcast((byte_tokenizer, piece_model))
+    shared = spark.sparkContext.broadcast({"files": (byte_tokenizer, piece_model)})
 
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        definition, model = shared.value
-        aligner = Aligner(ByteTokenizer(definition), PieceTokenizer(model))
+        # A Python worker keeps the value for its next task, and with it the aligner and its words.
+        kept = shared.value
+        if "aligner" not in kept:
+            definition, model = kept["files"]
+            kept["aligner"] = Aligner(ByteTokenizer(definition), PieceTokenizer(model))
+        aligner = kept["aligner"]
         for texts in batches:
             group = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
             yield from (aligner.align(rows.tolist()) for _, rows in texts.groupby(group.to_numpy(), sort=False))
