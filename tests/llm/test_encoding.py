@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm.pieces import WORD, PieceModel, Sampler, Segmenter, decode_pieces, encode_pieces, read_model
+from tributary.llm.pieces import WORD, PieceModel, Sampler, Segmenter, decode_pieces, encode_pieces, read_model, split_words
 from tributary.llm.token_files import WordEncoder, pack_block, read_token_files, unpack_block, write_token_files
 
 TEXTS = ["", " ", "a  b\n\nc ", "Plain words, then more words.", "x" * 200, "日本語 ▁ é É   İx", "don't 12 <|endoftext|>x", "\ttab\x85 \x1c q%%%"]
@@ -57,6 +57,36 @@ def test_every_occurrence_of_a_word_is_drawn_on_its_own(model):
     assert min(len(set(found[:3000:3])), len(set(found[3000::3]))) > 4 and found[:3000] != found[3000:]
 
 
+def test_words_met_once_have_no_plain_segmentation(model, monkeypatch):
+    pieces = PieceModel(model)
+    sampler, learnt = Sampler(pieces, 0.1, 0), []
+    learn = sampler.learn
+    monkeypatch.setattr(sampler, "learn", lambda words: learnt.extend(words) or learn(words))
+    for words in ([" rare", " twice", " twice"], [" rare", " other"], [" rare", " twice"]):
+        keys = sampler.keys(np.array([5], np.uint64), np.array([len(words)]))
+        assert sampler.segment(words, keys) == Segmenter(pieces, 0.1).segment(words, keys)
+    assert learnt == [" twice", " rare"]
+
+
+def test_words_are_split_alike_with_and_without_double_spaces():
+    pick = random.Random(4)
+    for text in [*TEXTS, *("".join(pick.choices("ab \n\0é", [4, 4, 3, 1, 0.2, 1], k=9)) for _ in range(2000))]:
+        assert split_words(" " + text) == WORD.findall(" " + text)
+
+
+def test_a_worker_loads_the_model_once(spark, model, tmp_path, monkeypatch):
+    class Noted(PieceModel):
+        def __init__(self, file):
+            super().__init__(file)
+            (tmp_path / os.urandom(8).hex()).write_text(str(os.getpid()))
+
+    monkeypatch.setattr("tributary.llm.pieces.PieceModel", Noted)
+    rows = spark.range(0, 24, numPartitions=24).select(encode_pieces(spark, F.concat(F.lit("word "), "id"), F.col("id"), model).alias("ids"))
+    assert rows.where("size(ids) > 0").count() == 24
+    loads = [file.read_text() for file in tmp_path.iterdir()]
+    assert loads and len(loads) == len(set(loads))
+
+
 def test_word_encoder_equals_the_whole_tokenizer(tokenizer):
     encoder = WordEncoder(tokenizer)
     texts = [*TEXTS, "It's Élan. We'll go; (now) Don't! naïve-ness_x 3rd"]

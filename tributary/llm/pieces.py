@@ -8,15 +8,16 @@ result equals the library's own.
 
 Pieces never cross from a word into the space after it, so words are segmented one by one.
 An occurrence that skips none of the merges its word takes without dropout has the word's
-plain segmentation, which is kept; the others are segmented anew. Spaces, line breaks, unknown characters (as bytes) and the
-model's own space mark all survive decoding. A null text encodes as null; an empty one as no
-pieces. The model must use the identity normaliser, a dummy prefix and byte fallback.
+plain segmentation, which is kept for words that come again; the others are segmented anew.
+Spaces, line breaks, unknown characters (as bytes) and the model's own space mark all survive
+decoding. A null text encodes as null; an empty one as no pieces. The model must use the identity normaliser, a dummy prefix and byte fallback.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -35,6 +36,13 @@ GROUP_CHARS = 2_000_000
 _NEVER = np.iinfo(np.int32).max
 
 
+def split_words(text: str) -> list[str]:
+    """The matches of ``WORD``, found faster where no two spaces follow each other."""
+    if "  " in text or "\0" in text:
+        return WORD.findall(text)
+    return list(filter(None, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every input bit changes about half of the output bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -58,11 +66,14 @@ class PieceModel:
         if any(re.search(r"[^ ] |\n", piece) for piece in self.ids):
             raise ValueError("a piece of the model crosses a word's end")
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
-        self.output = [b""] * len(proto.pieces)
+        output = [b""] * len(proto.pieces)
         for piece, i in self.ids.items():
-            self.output[i] = piece.encode()
+            output[i] = piece.encode()
         for byte, i in self.bytes.items():
-            self.output[i] = bytes([byte])
+            output[i] = bytes([byte])
+        # The bytes of all pieces in a row, and the end and size of each.
+        self.output, self.sizes = np.frombuffer(b"".join(output), np.uint8), np.array([len(piece) for piece in output])
+        self.ends = np.cumsum(self.sizes)
         # Symbols are piece ids; characters that are no piece themselves come after them.
         self.symbols = dict(self.ids)
         for char in {c for piece in self.ids for c in piece}:
@@ -83,7 +94,9 @@ class PieceModel:
         self.rank = rank[self.merged].astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.output.__getitem__, ids.tolist()))[1:].decode()
+        sizes = self.sizes[ids]
+        place = np.repeat(self.ends[ids] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        return self.output[place].tobytes()[1:].decode()
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of joining two symbols; ``_NEVER`` where no piece allows it."""
@@ -165,7 +178,7 @@ class Segmenter:
         ends = 4 * np.cumsum(kept.sum(axis=1))
         ids = symbols[kept].astype(np.int32).tobytes()
         found = [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        for i in np.flatnonzero((symbols >= len(self.model.output)).any(axis=1)).tolist():
+        for i in np.flatnonzero((symbols >= len(self.model.sizes)).any(axis=1)).tolist():
             found[i] = self._ids(words[i], [*np.flatnonzero(kept[i]).tolist(), size])
         return found
 
@@ -233,7 +246,7 @@ class Sampler:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.numbers: dict[str, int] = {}  # -1 for words met once
         self.ids = np.array([b""], object)  # the last one stands for words that are not kept
         self.merges, self.ends = np.zeros(0, np.uint64), np.zeros(1, np.int64)
 
@@ -257,9 +270,15 @@ class Sampler:
         """The piece ids of each occurrence, as 32-bit integers."""
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
-        self.learn([word for word in set(words) - self.numbers.keys() if len(word) <= SHORT])
         number = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
-        # Long words nearly always skip a merge, so they have no plain segmentation here.
+        at = np.flatnonzero(number < 0)
+        missing = [words[i] for i in at.tolist()]
+        times = {word: n for word, n in Counter(missing).items() if len(word) <= SHORT}
+        again = [word for word, n in times.items() if n > 1 or word in self.numbers]
+        self.numbers.update(dict.fromkeys(times, -1))
+        self.learn(again)
+        number[at] = np.fromiter(map(self.numbers.get, missing, repeat(-1)), np.int64, len(at))
+        # Long words nearly always skip a merge, so they have no plain segmentation here, nor have words met once.
         lengths = np.where(number < 0, 0, self.ends[number + 1] - self.ends[number])
         owner = np.repeat(np.arange(len(words)), lengths)
         merge = np.arange(len(owner)) + np.repeat(self.ends[number] - np.cumsum(lengths) + lengths, lengths)
@@ -281,15 +300,19 @@ def encode_pieces(spark: SparkSession, text: Column, key: Column, model: bytes,
     """The piece ids of a text column. ``key`` names the document in the draws: equal texts
     with one key are cut alike. With ``checked``, a struct of ``ids`` and ``lossless``: whether
     they decode to the text."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast({"file": model})
 
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[tuple[pd.Series, list | None]]:
-        pieces = PieceModel(shared.value)
-        sampler = Sampler(pieces, rate, seed)
+        # A Python worker keeps the value for its next task, and with it the sampler and its words.
+        kept = shared.value
+        if "sampler" not in kept:
+            kept["sampler"] = Sampler(PieceModel(kept["file"]), rate, seed)
+        sampler = kept["sampler"]
+        pieces = sampler.plain.model
         for texts, documents in batches:
             group = texts.str.len().fillna(0).cumsum() // GROUP_CHARS
             for _, rows in texts.groupby(group.to_numpy(), sort=False):
-                part = [WORD.findall(" " + t) if t else [] for t in rows]
+                part = [split_words(" " + t) if t else [] for t in rows]
                 lengths = np.array([len(words) for words in part])
                 keys = sampler.keys(documents.loc[rows.index].to_numpy(np.int64).view(np.uint64), lengths)
                 found = sampler.segment([word for words in part for word in words], keys)
